@@ -20,7 +20,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="affinity-tests", shuffle_partitions=4)
+    session = build_session(
+        master="local[4]",
+        app_name="affinity-tests",
+        shuffle_partitions=4,
+        conf={"spark.driver.memory": "6g"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="affinity-test-ckpt-"))
