@@ -3,6 +3,7 @@ over the same Parquet tables, then compare as multisets of rows."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,8 +26,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
