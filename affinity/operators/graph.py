@@ -24,11 +24,12 @@ Loops checkpoint their state in the session's checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators import similarity as sim
-from affinity.operators.scale import checkpoint, global_rank, prefix_sum
+from affinity.operators.scale import checkpoint, global_rank, prefix_sums
 
 DEC = "decimal(38,0)"
 
@@ -175,17 +176,22 @@ def edge_betweenness(edges: DataFrame, batch: int | None = None) -> DataFrame:
                 ).withColumn("dep", F.coalesce("dep", F.lit(0.0)))
             parent = levels[d - 1].select("root", F.col("vertex").alias("p"), F.col("n_paths").alias("sp"))
             links = child.join(adj, child.w == adj.u).select("root", "w", "sw", "dep", F.col("v").alias("p"))
-            share = links.join(parent, ["root", "p"]).withColumn(
-                "c", F.col("sp") / F.col("sw") * (F.lit(1.0) + F.col("dep"))
+            share = links.join(parent, ["root", "p"]).select(
+                "root", "p", "w", (F.col("sp") / F.col("sw") * (F.lit(1.0) + F.col("dep"))).alias("c")
+            )
+            # Credits of one level feed two small aggregates; keep them cached
+            # while both are computed and checkpointed.
+            share = share.persist(StorageLevel.MEMORY_AND_DISK)
+            per_edge = checkpoint(
+                share.groupBy(F.least("p", "w").alias("src"), F.greatest("p", "w").alias("dst")).agg(
+                    F.sum("c").alias("c")
+                )
             )
-            share = checkpoint(share.select("root", "p", "w", "c"))
-            per_edge = share.groupBy(
-                F.least("p", "w").alias("src"), F.greatest("p", "w").alias("dst")
-            ).agg(F.sum("c").alias("c"))
             credits = per_edge if credits is None else credits.unionByName(per_edge)
             below = checkpoint(
                 share.groupBy("root", F.col("p").alias("vertex")).agg(F.sum("c").alias("dep"))
             )
+            share.unpersist()
     base = edges.select("src", "dst")
     if credits is None:
         return base.withColumn("betweenness", F.lit(0.0))
@@ -261,13 +267,18 @@ def modularity_sweep(edges: DataFrame, ranked: DataFrame | None = None) -> DataF
     original degrees (``modularity``) and with degrees after removal
     (``modularity_compat``), and their exact integer numerators over
     4m^2 and 8m^2 for comparing cuts."""
+    return sweep_with_frontier(edges, ranked)[0]
+
+
+def sweep_with_frontier(edges: DataFrame, ranked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The modularity sweep and the component frontier it was built from."""
     spark = edges.sparkSession
     if ranked is None:
         ranked = removal_order(edge_betweenness(edges))
     ranked = checkpoint(ranked)
     m = ranked.count()
     verts = vertices(edges)
-    deg = degrees(edges)
+    deg = checkpoint(degrees(edges))
     front = component_frontier(ranked, verts, m)
     iv = checkpoint(_intervals(front))
     inc = directed(ranked.select("src", "dst", F.col("position").alias("p"))).select(
@@ -340,12 +351,15 @@ def modularity_sweep(edges: DataFrame, ranked: DataFrame | None = None) -> DataF
     per_cut = events.groupBy("c").agg(*[F.sum(n).alias(n) for n in ["d_in", "d_parts", "d_dsq", "d_ksq", "d_sq"]])
     cuts = spark.range(0, m + 1).select(F.col("id").alias("c"))
     table = cuts.join(per_cut, "c", "left").na.fill(0)
-    for name, out in [("d_in", "e_in"), ("d_parts", "n_parts"), ("d_dsq", "sum_d2"), ("d_ksq", "sum_k2"), ("d_sq", "sum_sq")]:
-        table = prefix_sum(table, "c", name, out)
+    table = prefix_sums(
+        table,
+        "c",
+        {"d_in": "e_in", "d_parts": "n_parts", "d_dsq": "sum_d2", "d_ksq": "sum_k2", "d_sq": "sum_sq"},
+    )
     four_m = F.lit(4 * m).cast(DEC)
     num = four_m * F.col("e_in") - F.col("sum_d2")
     num_compat = four_m * F.col("e_in") - F.col("sum_k2") + F.col("sum_sq")
-    return (
+    sweep = (
         table.where(F.col("c") >= 1)
         .join(ranked.select(F.col("position").alias("c"), F.col("src").alias("removed_src"), F.col("dst").alias("removed_dst")), "c")
         .select(
@@ -359,6 +373,7 @@ def modularity_sweep(edges: DataFrame, ranked: DataFrame | None = None) -> DataF
             num_compat.alias("numerator_compat"),
         )
     )
+    return sweep, front
 
 
 def parts_at_cut(front: DataFrame, cut: int) -> DataFrame:
@@ -380,8 +395,6 @@ def communities(edges: DataFrame, compat: bool = False, ranked: DataFrame | None
     """Component partition at the cut of highest modularity."""
     if ranked is None:
         ranked = removal_order(edge_betweenness(edges))
-    ranked = checkpoint(ranked)
-    sweep = checkpoint(modularity_sweep(edges, ranked))
-    c = best_cut(sweep, compat)
-    front = component_frontier(ranked, vertices(edges), ranked.count())
+    sweep, front = sweep_with_frontier(edges, ranked)
+    c = best_cut(checkpoint(sweep), compat)
     return parts_at_cut(front, c)

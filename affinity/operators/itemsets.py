@@ -214,6 +214,11 @@ def son_candidates(bsk: DataFrame, support: int, chunks: int = 4, max_size: int
     return out
 
 
+def order_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Order by size, then element by element as strings."""
+    return itemsets.orderBy(F.size("items"), "items")
+
+
 # ---------------------------------------------------------------- miners
 
 

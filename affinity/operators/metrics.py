@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 N_BUCKETS = 5
 
 
+def align_predictions(test: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Actual rating beside the prediction for each scored (user, item);
+    test pairs without a prediction drop out."""
+    return test.select("user_id", "item_id", "rating").join(
+        predictions.select("user_id", "item_id", "prediction"), ["user_id", "item_id"]
+    )
+
+
 def scored(predictions: DataFrame) -> DataFrame:
     """Rows with a prediction, with absolute error ``e``."""
     return predictions.where(F.col("prediction").isNotNull()).withColumn(

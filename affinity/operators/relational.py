@@ -16,6 +16,18 @@ from affinity.operators.scale import global_rank
 # ---------------------------------------------------------------- reviews
 
 
+def project_ratings(reviews: DataFrame, item: str = "asin", rating: str = "overall") -> DataFrame:
+    """Keep only the item key and the rating; later scans read two columns."""
+    return reviews.select(item, rating)
+
+
+def order_results(df: DataFrame, keys: list[str], limit: int | None = None) -> DataFrame:
+    """Ascending order by the keys, optionally only the first ``limit`` rows
+    (a top-n that the optimizer runs as a partial sort per task)."""
+    out = df.orderBy(*keys)
+    return out.limit(limit) if limit is not None else out
+
+
 def drop_blank(df: DataFrame, col: str = "brand") -> DataFrame:
     """Keep rows whose column is a usable value: not NULL, not "" and not
     exactly one space. Two spaces and padded values are kept unchanged."""
@@ -169,6 +181,19 @@ def dense_index(ids: DataFrame, id_col: str, idx_col: str = "idx") -> DataFrame:
     return global_rank(distinct, [F.col("id")], rank_col=idx_col, start=0)
 
 
+def decode_pairs(pairs: DataFrame, index: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Map both ends of index pairs back to original IDs through an
+    ``id, idx`` table (two equi-joins)."""
+    left = index.select(F.col("idx").alias(a), F.col("id").alias("_id_a"))
+    right = index.select(F.col("idx").alias(b), F.col("id").alias("_id_b"))
+    rest = [c for c in pairs.columns if c not in (a, b)]
+    return (
+        pairs.join(left, a)
+        .join(right, b)
+        .select(F.col("_id_a").alias(a), F.col("_id_b").alias(b), *rest)
+    )
+
+
 def dense_index_both(ratings: DataFrame) -> DataFrame:
     """Dense indices of users (kind 'user') and items (kind 'item')."""
     users = dense_index(ratings, "user_id").select(F.lit("user").alias("kind"), "id", "idx")

@@ -64,34 +64,40 @@ def global_rank(
     )
 
 
-def prefix_sum(
+def prefix_sums(
     df: DataFrame,
     order_col: str,
-    value_col: str,
-    out_col: str,
+    columns: dict[str, str],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Running sum of ``value_col`` in ascending ``order_col`` (unique) over
-    the whole table, computed per range partition plus per-partition offsets
-    instead of one unpartitioned window."""
+    """Running sums, in ascending ``order_col`` (unique) over the whole
+    table, of each input column into its output column (``columns`` maps
+    input to output). Computed per range partition plus per-partition
+    offsets instead of one unpartitioned window."""
     n = partitions or _num_partitions(df)
     pinned = checkpoint(df.repartitionByRange(n, order_col))
     with_pid = pinned.withColumn("_pid", F.spark_partition_id())
-    totals = with_pid.groupBy("_pid").agg(F.sum(value_col).alias("_tot"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_tot").over(
-                Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_pid", "_offset")
+    totals = with_pid.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in columns])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid",
+        *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in columns],
+    )
     w = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return (
-        with_pid.join(F.broadcast(offsets), "_pid")
-        .withColumn(out_col, F.col("_offset") + F.sum(value_col).over(w))
-        .drop("_pid", "_offset")
-    )
+    out = with_pid.join(F.broadcast(offsets), "_pid")
+    for c, o in columns.items():
+        out = out.withColumn(o, F.col(f"_off_{c}") + F.sum(c).over(w))
+    return out.drop("_pid", *[f"_off_{c}" for c in columns])
+
+
+def prefix_sum(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Running sum of one column; see ``prefix_sums``."""
+    return prefix_sums(df, order_col, {value_col: out_col}, partitions)

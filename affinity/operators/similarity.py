@@ -48,16 +48,23 @@ def set_sizes(mem: DataFrame) -> DataFrame:
 def overlap_counts(mem: DataFrame, pairs: DataFrame) -> DataFrame:
     """Exact shared-element counts for candidate pairs ``a, b`` (a < b).
 
-    Each pair is expanded over the elements of ``a`` and matched against the
-    memberships of ``b`` with an equi-join on (set, element)."""
-    left = pairs.select("a", "b").join(
-        mem.select(F.col("sid").alias("a"), "elem"), "a"
+    Each pair is expanded over the elements of its smaller set and matched
+    against the memberships of the other set with an equi-join on (set,
+    element), so a very large set paired with small ones costs only the
+    small sets' sizes."""
+    sizes = set_sizes(mem)
+    sized = _with_sizes(pairs.select("a", "b"), sizes)
+    oriented = sized.select(
+        "a",
+        "b",
+        F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b")).alias("_small"),
+        F.when(F.col("n_a") <= F.col("n_b"), F.col("b")).otherwise(F.col("a")).alias("_large"),
     )
-    right = mem.select(F.col("sid").alias("b"), "elem")
-    shared = left.join(right, ["b", "elem"]).groupBy("a", "b").agg(
+    left = oriented.join(mem.select(F.col("sid").alias("_small"), "elem"), "_small")
+    right = mem.select(F.col("sid").alias("_large"), "elem")
+    return left.join(right, ["_large", "elem"]).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n_shared")
     )
-    return shared
 
 
 def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -80,9 +80,12 @@ def son_local_candidates(
     spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = 4
 ) -> DataFrame:
     """SON pass 1 over visit baskets: each itemset locally frequent in some
-    chunk, with the number of chunks where it is."""
+    chunk, with the number of chunks where it is. The chunk count is capped
+    so that each chunk's scaled support stays at least 3 baskets; below that
+    nearly every subset of a basket is locally frequent."""
     bsk = visit_baskets(spark, data_dir, "user")
-    local = its.son_candidates(bsk, _support(bsk, support), chunks)
+    s = _support(bsk, support)
+    local = its.son_candidates(bsk, s, max(1, min(chunks, s // 3)))
     return local.groupBy("items").agg(F.count(F.lit(1)).alias("n_chunks")).select(
         "items", F.size("items").cast("int").alias("size"), F.col("n_chunks").cast("long")
     )
