@@ -24,7 +24,6 @@ Loops checkpoint their state in the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,21 +176,22 @@ def edge_betweenness(edges: DataFrame, batch: int | None = None) -> DataFrame:
             parent = levels[d - 1].select("root", F.col("vertex").alias("p"), F.col("n_paths").alias("sp"))
             links = child.join(adj, child.w == adj.u).select("root", "w", "sw", "dep", F.col("v").alias("p"))
             share = links.join(parent, ["root", "p"]).select(
-                "root", "p", "w", (F.col("sp") / F.col("sw") * (F.lit(1.0) + F.col("dep"))).alias("c")
+                "root",
+                "p",
+                F.least("p", "w").alias("src"),
+                F.greatest("p", "w").alias("dst"),
+                (F.col("sp") / F.col("sw") * (F.lit(1.0) + F.col("dep"))).alias("c"),
             )
-            # Credits of one level feed two small aggregates; keep them cached
-            # while both are computed and checkpointed.
-            share = share.persist(StorageLevel.MEMORY_AND_DISK)
-            per_edge = checkpoint(
-                share.groupBy(F.least("p", "w").alias("src"), F.greatest("p", "w").alias("dst")).agg(
-                    F.sum("c").alias("c")
+            # One pass feeds both aggregates: credit per edge (summed over
+            # roots) and dependency per (root, parent).
+            both = checkpoint(
+                share.groupingSets([["root", "p"], ["src", "dst"]], "root", "p", "src", "dst").agg(
+                    F.sum("c").alias("c"), F.grouping_id().alias("_g")
                 )
             )
+            per_edge = both.where(F.col("src").isNotNull()).select("src", "dst", "c")
             credits = per_edge if credits is None else credits.unionByName(per_edge)
-            below = checkpoint(
-                share.groupBy("root", F.col("p").alias("vertex")).agg(F.sum("c").alias("dep"))
-            )
-            share.unpersist()
+            below = both.where(F.col("root").isNotNull()).select("root", F.col("p").alias("vertex"), F.col("c").alias("dep"))
     base = edges.select("src", "dst")
     if credits is None:
         return base.withColumn("betweenness", F.lit(0.0))
