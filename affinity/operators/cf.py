@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.relational import item_stats, leave_one_out_means, user_stats
-from affinity.operators.scale import global_rank
+from affinity.operators.scale import checkpoint, global_rank, hot_keys, split_hot_join
 
 TIE_DIGITS = 9
 
@@ -47,9 +47,10 @@ def pearson_all_pairs(train: DataFrame, by: str = "user") -> DataFrame:
     """Weights of every pair of users (by='user') or items (by='item') that
     co-rated something: ``a, b, n_common, weight`` with a < b."""
     key, over = ("user_id", "item_id") if by == "user" else ("item_id", "user_id")
-    left = train.select(F.col(key).alias("a"), F.col(over).alias("o"), F.col("rating").alias("x"))
-    right = train.select(F.col(key).alias("b"), F.col(over).alias("o"), F.col("rating").alias("y"))
-    joined = left.join(right, "o").where(F.col("a") < F.col("b"))
+    rows = checkpoint(train.select(F.col(key).alias("k"), F.col(over).alias("o"), F.col("rating").alias("r")))
+    left = rows.select(F.col("k").alias("a"), "o", F.col("r").alias("x"))
+    right = rows.select(F.col("k").alias("b"), "o", F.col("r").alias("y"))
+    joined = split_hot_join(left, right, "o", "a", hot_keys(rows, "o")).where(F.col("a") < F.col("b"))
     return _sums(joined, ["a", "b"]).select("a", "b", "n_common", _pearson_from_sums().alias("weight"))
 
 

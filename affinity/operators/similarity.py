@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.relational import dense_index
-from affinity.operators.scale import global_rank
+from affinity.operators.scale import checkpoint, global_rank, hot_keys, split_hot_join
 
 EPS = 1e-9
 
@@ -96,6 +96,7 @@ def prefix_candidates(mem: DataFrame, min_overlap: Column, max_ratio: float | No
     prefix = ranked.where(
         (min_overlap >= 1) & (F.col("pos") <= F.col("n") - min_overlap + F.lit(1))
     ).select("sid", "elem", "n")
+    prefix = checkpoint(prefix)
     left = prefix.select(F.col("sid").alias("a"), "elem", F.col("n").alias("n_a"))
     right = prefix.select(F.col("sid").alias("b"), "elem", F.col("n").alias("n_b"))
     cond = F.col("a") < F.col("b")
@@ -103,7 +104,8 @@ def prefix_candidates(mem: DataFrame, min_overlap: Column, max_ratio: float | No
         cond = cond & (
             F.greatest("n_a", "n_b") <= F.least("n_a", "n_b") * F.lit(max_ratio) + F.lit(EPS)
         )
-    return left.join(right, "elem").where(cond).select("a", "b").distinct()
+    joined = split_hot_join(left, right, "elem", "a", hot_keys(prefix, "elem"))
+    return joined.where(cond).select("a", "b").distinct()
 
 
 def jaccard_pairs(mem: DataFrame, threshold: float) -> DataFrame:
@@ -147,11 +149,11 @@ def cooccurrence_counts(mem: DataFrame) -> DataFrame:
     """Shared-element counts of every pair of sets with at least one shared
     element (a < b). The work is the sum over elements of their squared set
     counts, which is the size of the answer's support."""
+    mem = checkpoint(mem)
     left = mem.select(F.col("sid").alias("a"), "elem")
     right = mem.select(F.col("sid").alias("b"), "elem")
-    return left.join(right, "elem").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n_shared")
-    )
+    joined = split_hot_join(left, right, "elem", "a", hot_keys(mem, "elem"))
+    return joined.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared"))
 
 
 def top_jaccard_neighbours(mem: DataFrame, k: int = 10) -> DataFrame:
@@ -217,10 +219,13 @@ def band_candidates(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
             F.array(*[F.slice("signature", j * rows + 1, rows) for j in range(bands)])
         ).alias("band", "bucket"),
     )
-    left = banded.select(F.col("sid").alias("a"), "band", "bucket")
-    right = banded.select(F.col("sid").alias("b"), "band", "bucket")
+    # One exact string key per (band, bucket) so hot buckets can be split.
+    bucket_key = F.concat_ws(":", F.col("band").cast("string"), F.array_join(F.col("bucket"), ","))
+    banded = checkpoint(banded.select("sid", "band", bucket_key.alias("_bb")))
+    left = banded.select(F.col("sid").alias("a"), "band", "_bb")
+    right = banded.select(F.col("sid").alias("b"), "_bb")
     return (
-        left.join(right, ["band", "bucket"])
+        split_hot_join(left, right, "_bb", "a", hot_keys(banded, "_bb"))
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg((F.min("band") + F.lit(1)).cast("int").alias("band_match"))
