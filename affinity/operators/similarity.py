@@ -287,30 +287,37 @@ def sorted_neighbour_candidates(
     """Pairs a < b that lie within ``neighbours`` positions of each other in
     the order of signatures under some random bit permutation.
 
-    Each permutation's order is a distributed global rank; items are grouped
-    into blocks of ``neighbours`` consecutive ranks and each block is joined
-    with itself and the next block, so every task holds at most two blocks."""
+    All permutations are ranked in one distributed global sort on
+    (permutation, permuted signature, item); items are grouped into blocks of
+    ``neighbours`` consecutive ranks and each block is joined with itself and
+    the next block of the same permutation, so a task holds at most two
+    blocks."""
     rng = random.Random(seed)
-    out = None
-    for p in range(permutations):
+    perms = []
+    for _ in range(permutations):
         perm = list(range(bits))
         rng.shuffle(perm)
-        keyed = signatures.select("sid", _permuted(F.col("sig"), perm).alias("key"))
-        ranked = global_rank(keyed, [F.col("key"), F.col("sid")], rank_col="r").select(
-            "sid", "r", F.floor(F.col("r") / F.lit(neighbours)).alias("blk")
-        )
-        left = ranked.select(F.col("sid").alias("s1"), F.col("r").alias("r1"), "blk")
-        right = ranked.select(
-            F.col("sid").alias("s2"),
-            F.col("r").alias("r2"),
-            F.explode(F.array(F.col("blk"), F.col("blk") - F.lit(1))).alias("blk"),
-        )
-        near = left.join(right, "blk").where(
-            (F.col("r2") > F.col("r1")) & (F.col("r2") - F.col("r1") <= F.lit(neighbours))
-        )
-        pairs = near.select(F.least("s1", "s2").alias("a"), F.greatest("s1", "s2").alias("b"))
-        out = pairs if out is None else out.unionByName(pairs)
-    return out.distinct()
+        perms.append(perm)
+    keyed = signatures.select(
+        "sid",
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("perm"), _permuted(F.col("sig"), perm).alias("key")) for i, perm in enumerate(perms)])
+        ).alias("pk"),
+    ).select("sid", "pk.perm", "pk.key")
+    ranked = global_rank(keyed, [F.col("perm"), F.col("key"), F.col("sid")], rank_col="r").select(
+        "sid", "perm", "r", F.floor(F.col("r") / F.lit(neighbours)).alias("blk")
+    )
+    left = ranked.select(F.col("sid").alias("s1"), "perm", F.col("r").alias("r1"), "blk")
+    right = ranked.select(
+        F.col("sid").alias("s2"),
+        "perm",
+        F.col("r").alias("r2"),
+        F.explode(F.array(F.col("blk"), F.col("blk") - F.lit(1))).alias("blk"),
+    )
+    near = left.join(right, ["perm", "blk"]).where(
+        (F.col("r2") > F.col("r1")) & (F.col("r2") - F.col("r1") <= F.lit(neighbours))
+    )
+    return near.select(F.least("s1", "s2").alias("a"), F.greatest("s1", "s2").alias("b")).distinct()
 
 
 def verify_cosine(mem: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
