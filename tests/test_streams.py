@@ -148,3 +148,26 @@ def test_id_stream_from_text_lines(spark, scratch):
     jobs.distinct_ids_job(spark, src, out, os.path.join(scratch, "ck"), available_now=True).awaitTermination()
     rows = jobs.read_updates(spark, out, ["window_start"]).collect()
     assert sum(1 for _ in rows) >= 1 and max(r.max_zeros for r in rows) == 3
+
+
+def test_watermarked_stream_drops_only_late_posts(spark, sf0001, scratch):
+    import shutil
+
+    # Deliver posts in arrival order, one file per slice, so the watermark
+    # advances between micro-batches as it would on a live stream.
+    pieces = _split_posts(spark, os.path.join(sf0001, "posts.parquet"), os.path.join(scratch, "pieces"), 4)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, piece in enumerate(pieces):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(piece, f), os.path.join(landing, f"{i}-{f}"))
+    out = os.path.join(scratch, "wm")
+    q = jobs.sliding_post_length_watermarked_job(
+        spark, landing, out, os.path.join(scratch, "ck"), available_now=True, max_files=1
+    )
+    q.awaitTermination()
+    got = {r.window_start: r.n_posts for r in jobs.read_updates(spark, out, ["window_start"]).collect()}
+    full = {r.window_start: r.n_posts for r in plan.sliding_post_length(spark, sf0001).collect()}
+    assert got and set(got) <= set(full)
+    assert all(got[w] <= full[w] for w in got)
