@@ -147,7 +147,7 @@ def predict_user_based(train: DataFrame, targets: DataFrame, k: int = 7) -> Data
 
 
 def compat_bound(raw: Column, fallback: Column) -> Column:
-    """Bounding of the original site job: a raw value below 0 becomes 1 and
+    """Compatibility bounding: a raw value below 0 becomes 1 and
     above 4.8 becomes 5; every raw value from 0 to 4.8, and a missing one, is
     replaced by the fallback, itself bounded (below 0 to 1, above 5 to 5)."""
     r = F.round(raw, TIE_DIGITS)
@@ -161,7 +161,7 @@ def compat_bound(raw: Column, fallback: Column) -> Column:
 
 
 def predict_user_based_compat(train: DataFrame, targets: DataFrame, k: int = 7) -> DataFrame:
-    """User-based prediction with the original site job's rules: only users
+    """User-based prediction under the compatibility rule set: only users
     with a higher ID are neighbours; the weighted sum is used only with more
     than k candidates, otherwise the user's mean; every neighbour is centred
     on the leave-one-out mean of the highest-ID candidate; neighbours with

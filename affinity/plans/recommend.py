@@ -44,7 +44,7 @@ def user_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_based_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User-based predictions under the original site job's rules."""
+    """User-based predictions under the compatibility rule set."""
     train, targets = load_split(spark, data_dir)
     return cf.predict_user_based_compat(train, targets)
 
