@@ -376,6 +376,57 @@ def sweep_with_frontier(edges: DataFrame, ranked: DataFrame | None = None) -> tu
     return sweep, front
 
 
+def modularity(
+    edges: DataFrame, members: DataFrame, removed: DataFrame | None = None, compat: bool = False
+) -> DataFrame:
+    """Score one partition ``vertex, community`` of the graph ``edges``.
+
+    Default (Newman): sum over parts of e/m - (D/2m)^2 with e the edges of
+    ``edges`` inside the part and D the sum of original degrees. With
+    ``compat``: (1/2m) * sum over parts of [e - (K^2 - S)/(4m)], K and S the
+    sum and sum of squares of degrees after deleting the ``removed`` edges.
+    One row: ``modularity, numerator`` (numerator over 4m^2, or 8m^2)."""
+    m = edges.count()
+    lab = members.select("vertex", "community")
+    inside = (
+        edges.select("src", "dst")
+        .join(lab.select(F.col("vertex").alias("src"), F.col("community").alias("c1")), "src")
+        .join(lab.select(F.col("vertex").alias("dst"), F.col("community").alias("c2")), "dst")
+        .where(F.col("c1") == F.col("c2"))
+        .groupBy(F.col("c1").alias("community"))
+        .agg(F.count(F.lit(1)).alias("e"))
+    )
+    deg = degrees(edges)
+    if compat:
+        gone = (
+            degrees(removed).select("vertex", F.col("degree").alias("gone"))
+            if removed is not None
+            else deg.select("vertex", F.lit(0).alias("gone")).limit(0)
+        )
+        deg = deg.join(gone, "vertex", "left").select(
+            "vertex", (F.col("degree") - F.coalesce("gone", F.lit(0))).alias("degree")
+        )
+    per_part = (
+        lab.join(deg, "vertex", "left")
+        .withColumn("degree", F.coalesce("degree", F.lit(0)))
+        .groupBy("community")
+        .agg(F.sum("degree").alias("k"), F.sum(F.col("degree") * F.col("degree")).alias("s"))
+        .join(inside, "community", "left")
+        .withColumn("e", F.coalesce("e", F.lit(0)))
+    )
+    four_m = F.lit(4 * m).cast(DEC)
+    k = F.col("k").cast(DEC)
+    if compat:
+        term = four_m * F.col("e").cast(DEC) - k * k + F.col("s").cast(DEC)
+        scale = 8.0 * m * m
+    else:
+        term = four_m * F.col("e").cast(DEC) - k * k
+        scale = 4.0 * m * m
+    return per_part.agg(F.sum(term).alias("numerator")).select(
+        (F.col("numerator").cast("double") / F.lit(scale)).alias("modularity"), "numerator"
+    )
+
+
 def parts_at_cut(front: DataFrame, cut: int) -> DataFrame:
     """``vertex, community`` after removing the edges ranked 1..cut."""
     return front.where(F.col("t") > cut).groupBy(F.col("v").alias("vertex")).agg(

@@ -129,3 +129,19 @@ def test_sweep_parts_match_components(spark, sf001):
         kept = ranked.where(f"position > {c}").select("src", "dst")
         comps = g.connected_components(kept, g.vertices(edges))
         assert comps.select("component").distinct().count() == sweep[c]
+
+
+def test_sweep_equals_scoring_each_partition(spark, sf001):
+    edges = plan.rating_graph(spark, sf001)
+    ranked = g.removal_order(g.edge_betweenness(edges))
+    sweep = {r.cut: r for r in g.modularity_sweep(edges, ranked).collect()}
+    m = len(sweep)
+    verts = g.vertices(edges)
+    for c in (1, 7, m // 4, m // 2, m - 3, m):
+        kept = ranked.where(f"position > {c}").select("src", "dst")
+        gone = ranked.where(f"position <= {c}").select("src", "dst")
+        members = g.connected_components(kept, verts).withColumnRenamed("component", "community")
+        plain = g.modularity(edges, members).first()
+        compat = g.modularity(edges, members, removed=gone, compat=True).first()
+        assert plain.numerator == sweep[c].numerator
+        assert compat.numerator == sweep[c].numerator_compat
