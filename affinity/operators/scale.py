@@ -103,11 +103,12 @@ def prefix_sum(
     return prefix_sums(df, order_col, {value_col: out_col}, partitions)
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.001) -> list:
-    """Keys holding more than ``fraction`` of the rows. At most
-    ``1 / fraction`` keys can qualify, so the list has a proven bound."""
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.001, min_rows: int = 10_000) -> list:
+    """Keys holding more than ``fraction`` of the rows and more than
+    ``min_rows`` rows (below that, splitting costs more than it saves). At
+    most ``1 / fraction`` keys can qualify, so the list has a proven bound."""
     total = df.count()
-    limit = max(1, int(total * fraction))
+    limit = max(1, int(total * fraction), min_rows)
     rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(key).collect()
     return [r[0] for r in rows]
 

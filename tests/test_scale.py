@@ -28,7 +28,7 @@ def test_split_hot_join_equals_plain_join(spark):
     rows = [(0, i) for i in range(300)] + [(k % 40 + 1, k) for k in range(300)]
     left = spark.createDataFrame(rows, "key long, a long")
     right = spark.createDataFrame(rows, "key long, b long")
-    hot = hot_keys(left, "key", fraction=0.1)
+    hot = hot_keys(left, "key", fraction=0.1, min_rows=1)
     assert hot == [0]
     plain = sorted(tuple(r) for r in left.join(right, "key").collect())
     split = sorted(tuple(r) for r in split_hot_join(left, right, "key", "a", hot, salts=8).select("key", "a", "b").collect())
