@@ -145,3 +145,72 @@ def test_sweep_equals_scoring_each_partition(spark, sf001):
         compat = g.modularity(edges, members, removed=gone, compat=True).first()
         assert plain.numerator == sweep[c].numerator
         assert compat.numerator == sweep[c].numerator_compat
+
+
+def _brute_sweep(order, vertices):
+    """Single-machine sweep for checking: components by union-find after
+    each cut, modularity as exact fractions in both definitions."""
+    from fractions import Fraction
+
+    m = len(order)
+    deg = {v: 0 for v in vertices}
+    for a, b in order:
+        deg[a] += 1
+        deg[b] += 1
+    results = []
+    for c in range(1, m + 1):
+        parent = {v: v for v in vertices}
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for a, b in order[c:]:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        label = {v: find(v) for v in vertices}
+        cur = dict(deg)
+        for a, b in order[:c]:
+            cur[a] -= 1
+            cur[b] -= 1
+        e, dsum, ksum, ssum = {}, {}, {}, {}
+        for a, b in order:
+            if label[a] == label[b]:
+                e[label[a]] = e.get(label[a], 0) + 1
+        for v in vertices:
+            p = label[v]
+            dsum[p] = dsum.get(p, 0) + deg[v]
+            ksum[p] = ksum.get(p, 0) + cur[v]
+            ssum[p] = ssum.get(p, 0) + cur[v] * cur[v]
+        parts = set(label.values())
+        q = sum(Fraction(e.get(p, 0), m) - Fraction(dsum[p], 2 * m) ** 2 for p in parts)
+        qc = Fraction(1, 2 * m) * sum(e.get(p, 0) - Fraction(ksum[p] ** 2 - ssum[p], 4 * m) for p in parts)
+        results.append((c, len(parts), q, qc, label))
+    return results
+
+
+def test_sweep_and_communities_match_brute_force(spark, sf001):
+    edges = plan.rating_graph(spark, sf001)
+    adj = {}
+    for r in edges.collect():
+        adj.setdefault(r.src, []).append(r.dst)
+        adj.setdefault(r.dst, []).append(r.src)
+    bc, _ = _brandes(adj)
+    want_order = [e for e, _ in sorted(bc.items(), key=lambda kv: (-round(kv[1], 9), -kv[0][0], -kv[0][1]))]
+    ranked = g.removal_order(g.edge_betweenness(edges))
+    got_order = [(r.src, r.dst) for r in ranked.orderBy("position").collect()]
+    assert got_order == want_order
+    brute = _brute_sweep(want_order, sorted(adj))
+    sweep = {r.cut: r for r in g.modularity_sweep(edges, ranked).collect()}
+    for c, n_parts, q, qc, _ in brute:
+        assert sweep[c].n_parts == n_parts
+        assert abs(sweep[c].modularity - float(q)) < 1e-12
+        assert abs(sweep[c].modularity_compat - float(qc)) < 1e-12
+    for compat, idx in ((False, 2), (True, 3)):
+        best = max(brute, key=lambda r: (r[idx], -r[0]))
+        want = {v: lab for v, lab in best[4].items()}
+        got = {r.vertex: r.community for r in g.communities(edges, compat=compat, ranked=ranked).collect()}
+        assert got == want
