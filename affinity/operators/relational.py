@@ -52,6 +52,17 @@ def avg_rating_by_item(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("asin").agg(F.avg("overall").alias("rating_avg"))
 
 
+def rating_histogram_by_item(reviews: DataFrame) -> DataFrame:
+    """Per asin, the number of review rows at each whole star 1..5, rows
+    without a rating, and the total; one pass of partial aggregation."""
+    stars = [F.count_if(F.col("overall") == float(k)).alias(f"n_{k}") for k in range(1, 6)]
+    return reviews.groupBy("asin").agg(
+        *stars,
+        F.count_if(F.col("overall").isNull()).alias("n_unrated"),
+        F.count(F.lit(1)).alias("n_reviews"),
+    )
+
+
 def avg_rating_by_brand(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Mean ``overall`` per brand over reviews joined to usable product rows;
     the mean is over reviews, not over product means."""

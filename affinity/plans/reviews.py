@@ -14,6 +14,11 @@ def item_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.avg_rating_by_item(load_table(spark, data_dir, "reviews"))
 
 
+def item_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star distribution of every reviewed product, shown beside its mean."""
+    return rel.rating_histogram_by_item(load_table(spark, data_dir, "reviews"))
+
+
 def brand_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean star rating per brand over all reviews of the brand's products."""
     return rel.avg_rating_by_brand(

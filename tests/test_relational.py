@@ -12,6 +12,7 @@ from tests.helpers import assert_matches_sql
 PLANS = {
     "item_rating_averages": reviews.item_rating_averages,
     "brand_rating_averages": reviews.brand_rating_averages,
+    "item_rating_histogram": reviews.item_rating_histogram,
     "products_with_brand": reviews.products_with_brand,
     "reviews_with_brand": reviews.reviews_with_brand,
     "rating_matrix": ratings.rating_matrix,
