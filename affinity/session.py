@@ -54,16 +54,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine run: a private temporary folder is safe here.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="affinity-ckpt-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared path"
     )
 
 
 def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For local runs and tests only: use a fresh temporary folder when the
-    session names no checkpoint folder; otherwise keep the configured one."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="affinity-ckpt-"))
-        return spark.sparkContext.getCheckpointDir()
+    """Make sure the session has a checkpoint folder before iterative work
+    starts; see ``checkpoint_dir`` for where it comes from."""
+    return checkpoint_dir(spark)
