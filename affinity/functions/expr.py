@@ -50,7 +50,8 @@ def parse_int64(line: Column) -> Column:
     fits a long. Decimals, exponents, hex and words give NULL.
     """
     body = F.trim(line, F.lit(" "))
-    return F.when(body.rlike(r"^[+-]?[0-9]+$"), body.try_cast("long"))
+    # \A and \z anchor at the very start and end, so "12\n" is rejected.
+    return F.when(body.rlike(r"\A[+-]?[0-9]+\z"), body.try_cast("long"))
 
 
 def trailing_zeros64(x: Column) -> Column:

@@ -171,3 +171,14 @@ def test_watermarked_stream_drops_only_late_posts(spark, sf0001, scratch):
     full = {r.window_start: r.n_posts for r in plan.sliding_post_length(spark, sf0001).collect()}
     assert got and set(got) <= set(full)
     assert all(got[w] <= full[w] for w in got)
+
+
+def test_integer_line_parsing(spark):
+    from affinity.functions import parse_int64
+
+    lines = ["12", " 5 ", "+42", "-0", "007", "-9223372036854775808", "9223372036854775807",
+             "9223372036854775808", "12\n", "\t5", "", " ", "1e3", "0x1F", "1.5", "abc", "+", "- 3"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string").select(parse_int64(F.col("line")).alias("id"))
+    got = [r.id for r in df.collect()]
+    assert got == [12, 5, 42, 0, 7, -(2**63), 2**63 - 1, None, None, None, None, None, None, None, None,
+                   None, None, None]
