@@ -154,6 +154,8 @@ def shortest_paths(edges: DataFrame, roots: DataFrame | None = None, batch: int
     for rs in _root_batches(vertices(edges), roots, batch):
         for lvl in _bfs_levels(edges, rs):
             out = lvl if out is None else out.unionByName(lvl)
+    if out is None:
+        return edges.sparkSession.createDataFrame([], "root long, vertex long, distance int, n_paths double")
     return out.select("root", "vertex", F.col("distance").cast("int"), F.col("n_paths").cast("double"))
 
 
@@ -439,7 +441,7 @@ def best_cut(sweep: DataFrame, compat: bool = False) -> int:
     exact integer numerators."""
     col = "numerator_compat" if compat else "numerator"
     row = sweep.orderBy(F.desc(col), F.asc("cut")).select("cut").first()
-    return int(row["cut"])
+    return int(row["cut"]) if row is not None else 0
 
 
 def communities(edges: DataFrame, compat: bool = False, ranked: DataFrame | None = None) -> DataFrame:

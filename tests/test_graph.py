@@ -214,3 +214,10 @@ def test_sweep_and_communities_match_brute_force(spark, sf001):
         want = {v: lab for v, lab in best[4].items()}
         got = {r.vertex: r.community for r in g.communities(edges, compat=compat, ranked=ranked).collect()}
         assert got == want
+
+
+def test_empty_graph(spark):
+    edges = spark.createDataFrame([], "src long, dst long")
+    assert g.shortest_paths(edges).count() == 0
+    assert g.edge_betweenness(edges).count() == 0
+    assert g.communities(edges).count() == 0
