@@ -85,3 +85,9 @@ def test_prediction_job_writes_lines(spark, sf001, scratch):
     lines = spark.read.schema("user_id long, item_id long, prediction double").csv(out)
     assert lines.count() == preds.count() > 0
     assert lines.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_unknown_job_prints_usage():
+    with pytest.raises(SystemExit) as stop:
+        jobs.main(["no-such-job"])
+    assert stop.value.code == 2
