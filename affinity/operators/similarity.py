@@ -76,12 +76,27 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- prefix filter
 
 
-def _ranked_elements(mem: DataFrame) -> DataFrame:
+def _ranked_elements(mem: DataFrame, bucket_width: int = 4096) -> DataFrame:
     """Memberships with each set's elements ordered rarest first
-    (element frequency, then element), as position ``pos`` 1..n."""
+    (element frequency, then element), as position ``pos`` 1..n.
+
+    Elements get one global rank (a distributed sort), ranks are cut into
+    buckets of ``bucket_width``, and a set's position is the count of its
+    elements in earlier buckets plus the order inside the bucket. Every
+    window therefore holds at most ``bucket_width`` rows, or one row per
+    bucket, so a very large set is not sorted by a single task."""
     freq = mem.groupBy("elem").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("sid").orderBy("freq", "elem")
-    return mem.join(freq, "elem").withColumn("pos", F.row_number().over(w))
+    order = global_rank(freq, [F.col("freq"), F.col("elem")], rank_col="g").select("elem", "g")
+    ranked = mem.join(order, "elem").withColumn("bkt", F.floor((F.col("g") - 1) / F.lit(bucket_width)))
+    counts = ranked.groupBy("sid", "bkt").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy("sid").orderBy("bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("sid", "bkt", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("sid", "bkt").orderBy("g")
+    return (
+        ranked.join(offsets, ["sid", "bkt"])
+        .withColumn("pos", F.col("_before") + F.row_number().over(inside))
+        .drop("bkt", "_before", "g")
+    )
 
 
 def prefix_candidates(mem: DataFrame, min_overlap: Column, max_ratio: float | None = None) -> DataFrame:

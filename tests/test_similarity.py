@@ -84,3 +84,17 @@ def test_raw_minhash_is_exact_on_large_ids(spark):
     p = 2147483647
     got = sim.raw_minhash_signatures(mem, p, [(48271, 11)]).collect()[0].signature[0]
     assert got == min((48271 * big + 11) % p, (48271 * 3 + 11) % p)
+
+
+def test_element_positions_match_a_plain_sort(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    mem = plan.item_sets(spark, sf001)
+    freq = mem.groupBy("elem").agg(F.count(F.lit(1)).alias("freq"))
+    plain = mem.join(freq, "elem").withColumn(
+        "pos", F.row_number().over(Window.partitionBy("sid").orderBy("freq", "elem"))
+    )
+    want = spark_rows(plain.select("sid", "elem", "pos"))
+    got = spark_rows(sim._ranked_elements(mem, bucket_width=7).select("sid", "elem", "pos"))
+    assert got == want
