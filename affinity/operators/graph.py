@@ -9,7 +9,7 @@
   d+1). Roots run in batches to bound the state.
 * ``edge_betweenness`` accumulates Brandes (2001) dependencies level by
   level from the deepest level back to the roots, again as joins.
-* ``connected_components`` propagates the smallest label to a fixed point.
+* ``connected_components`` contracts the graph in a logarithmic number of rounds.
 * ``modularity_sweep`` scores the component partition after removing the
   first c ranked edges for every c at once. Removing edges 1..c leaves the
   edges ranked after c, so each vertex keeps a short frontier of
@@ -78,24 +78,29 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, verts: DataFrame | None = None) -> DataFrame:
     """``vertex, component``: the smallest vertex reachable from each vertex.
-    ``verts`` adds isolated vertices as singletons."""
-    adj = directed(edges).select("u", "v")
-    vs = vertices(edges) if verts is None else verts.select("vertex").distinct()
-    labels = checkpoint(vs.select("vertex", F.col("vertex").alias("component")))
-    while True:
-        offered = labels.join(adj, labels.vertex == adj.u).select(
-            F.col("v").alias("vertex"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "vertex", "left").select(
-            "vertex",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce("offer", "component") < F.col("component")).alias("_chg"),
-        )
-        nxt = checkpoint(nxt)
-        if nxt.where("_chg").isEmpty():
-            return nxt.drop("_chg")
-        labels = nxt.drop("_chg")
+    ``verts`` adds isolated vertices as singletons.
+
+    Each round ranks the vertices by a fresh hash, merges every vertex into the
+    first of its closed neighbourhood and keeps the edges between what is left, so
+    the graph shrinks by a constant factor and a long path takes few rounds."""
+    left = checkpoint(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
+    merges: list[DataFrame] = []
+    while not left.isEmpty():
+        rank = lambda c: F.struct(F.xxhash64(F.lit(len(merges)), c).alias("h"), F.col(c).alias("id"))
+        first = directed(left).groupBy("u").agg(F.min(rank("v")).alias("near"))
+        merge = checkpoint(first.select(F.col("u").alias("from"), F.least("near", rank("u"))["id"].alias("into")))
+        merges.append(merge)
+        for end in ("src", "dst"):
+            left = left.join(merge, F.col(end) == F.col("from")).drop(end, "from").withColumnRenamed("into", end)
+        left = checkpoint(left.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    if verts is None:
+        verts = vertices(edges)
+    labels = verts.select("vertex", F.col("vertex").alias("root")).distinct()
+    for merge in merges:
+        labels = labels.join(merge, F.col("root") == F.col("from"), "left").select("vertex", F.coalesce("into", "root").alias("root"))
+    labels = checkpoint(labels)
+    least = checkpoint(labels.groupBy("root").agg(F.min("vertex").alias("component")))
+    return labels.join(least, "root").select("vertex", "component")
 
 
 # ---------------------------------------------------------------- BFS

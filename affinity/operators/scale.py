@@ -134,3 +134,9 @@ def split_hot_join(
     l2 = left.withColumn("_salt", lsalt.cast("int"))
     r2 = right.withColumn("_salt", F.explode(rsalt)).withColumn("_salt", F.col("_salt").cast("int"))
     return l2.join(r2, [key, "_salt"]).drop("_salt")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a pinned table for a broadcast join if it has at most ``max_rows``
+    rows; a larger one is returned as it is and joins by a shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df
