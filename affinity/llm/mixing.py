@@ -17,12 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.textbytes import flat, small_batches, spans
-from affinity.operators.scale import checkpoint, global_rank, prefix_sums
+from affinity.operators.scale import broadcast_if_small, checkpoint, global_rank, prefix_sums
 
 MOST_REPEATS = 3
 PRIME = "9223372036854775783"  # 2**63 - 25
-#: Sources up to this number are sent to every task; more are joined by a shuffle.
-BROADCAST_SOURCES = 50_000
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -63,9 +61,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 
 def _per_source(left: DataFrame, sources: DataFrame) -> DataFrame:
     """Join per-source figures; null is a source like any other."""
-    right = sources.withColumnRenamed("source", "_source")
-    if sources.count() <= BROADCAST_SOURCES:
-        right = F.broadcast(right)
+    right = broadcast_if_small(sources.withColumnRenamed("source", "_source"))
     return left.join(right, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 

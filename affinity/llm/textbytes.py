@@ -126,3 +126,23 @@ def totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     sums = np.concatenate(([0], np.cumsum(values)))
     ends = np.cumsum(counts)
     return sums[ends] - sums[ends - counts]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key`` so that no group is cut. Yields
+    one table for the groups that end in each batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key)
+        last = pc.index(keys, keys[-1]).as_py()
+        if last or (held and held[-1].column(key)[-1] != keys[0]):
+            done = held + [batch.slice(0, last)]
+            if held and held[-1].column(key)[-1] != keys[0] and not last:
+                done = held
+            yield pa.Table.from_batches(done)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
