@@ -24,11 +24,14 @@ Loops checkpoint their state in the session's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators import similarity as sim
-from affinity.operators.scale import checkpoint, global_rank, prefix_sums
+from affinity.operators.scale import checkpoint, global_rank, prefix_sums, stored
 
 DEC = "decimal(38,0)"
 
@@ -76,30 +79,50 @@ def degrees(edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- components
 
 
-def connected_components(edges: DataFrame, verts: DataFrame | None = None) -> DataFrame:
+def _merge_in_one_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    into: dict = {}
+
+    def root(v):
+        into.setdefault(v, v)
+        while into[v] != v:
+            into[v] = v = into[into[v]]
+        return v
+
+    for batch in batches:
+        for u, v in zip(batch["src"].tolist(), batch["dst"].tolist()):
+            low, high = sorted((root(u), root(v)))
+            into[high] = low
+    yield pd.DataFrame({"from": list(into), "into": [root(v) for v in into]})
+
+
+def connected_components(edges: DataFrame, verts: DataFrame | None = None, small: int = 10_000) -> DataFrame:
     """``vertex, component``: the smallest vertex reachable from each vertex.
     ``verts`` adds isolated vertices as singletons.
 
     Each round ranks the vertices by a fresh hash, merges every vertex into the
     first of its closed neighbourhood and keeps the edges between what is left, so
-    the graph shrinks by a constant factor and a long path takes few rounds."""
-    left = checkpoint(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
+    the graph shrinks by a constant factor and a long path takes few rounds. Once at
+    most ``small`` edges are left, one task merges the rest."""
+    left = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     merges: list[DataFrame] = []
-    while not left.isEmpty():
+    while (n_edges := left.count()) > small:
         rank = lambda c: F.struct(F.xxhash64(F.lit(len(merges)), c).alias("h"), F.col(c).alias("id"))
         first = directed(left).groupBy("u").agg(F.min(rank("v")).alias("near"))
-        merge = checkpoint(first.select(F.col("u").alias("from"), F.least("near", rank("u"))["id"].alias("into")))
+        merge = stored(first.select(F.col("u").alias("from"), F.least("near", rank("u"))["id"].alias("into")))
         merges.append(merge)
         for end in ("src", "dst"):
             left = left.join(merge, F.col(end) == F.col("from")).drop(end, "from").withColumnRenamed("into", end)
-        left = checkpoint(left.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+        left = stored(left.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    if n_edges:
+        kind = left.schema["src"].dataType.simpleString()
+        merges.append(stored(left.coalesce(1).mapInPandas(_merge_in_one_task, f"from {kind}, into {kind}")))
     if verts is None:
         verts = vertices(edges)
     labels = verts.select("vertex", F.col("vertex").alias("root")).distinct()
     for merge in merges:
         labels = labels.join(merge, F.col("root") == F.col("from"), "left").select("vertex", F.coalesce("into", "root").alias("root"))
-    labels = checkpoint(labels)
-    least = checkpoint(labels.groupBy("root").agg(F.min("vertex").alias("component")))
+    labels = stored(labels)
+    least = stored(labels.groupBy("root").agg(F.min("vertex").alias("component")))
     return labels.join(least, "root").select("vertex", "component")
 
 

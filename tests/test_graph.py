@@ -221,3 +221,15 @@ def test_empty_graph(spark):
     assert g.shortest_paths(edges).count() == 0
     assert g.edge_betweenness(edges).count() == 0
     assert g.communities(edges).count() == 0
+
+
+@pytest.mark.parametrize("small", [0, 20, 10_000])
+def test_components_of_long_paths_take_few_rounds(spark, monkeypatch, small):
+    """A path of 1,000 vertices, a ring, a star and a loop."""
+    paths = [(i, i + 1) for i in range(1000, 2000)] + [(i, i + 1) for i in range(50)] + [(50, 0)] + [(3000, i) for i in range(2500, 2600)] + [(7, 7)]
+    written = []
+    monkeypatch.setattr(g, "stored", lambda df, real=g.stored: written.append(1) or real(df))
+    edges = spark.createDataFrame([(a, b) if i % 2 else (b, a) for i, (a, b) in enumerate(paths)], "src long, dst long")
+    got = {r.vertex: r.component for r in g.connected_components(edges, small=small).collect()}
+    assert got == {v: 1000 if 1000 <= v <= 2000 else 0 if v <= 50 else 2500 for v in got} and len(got) == 1001 + 51 + 101
+    assert len(written) <= 2 * 16
