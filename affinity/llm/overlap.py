@@ -13,7 +13,7 @@ or cluster, pairs that are already connected are not looked at again, and only
 links that connect something are emitted.
 
 Two documents at the threshold of 0.75 miss every common block with a
-probability of 2e-7; closer ones with less.
+probability of 3e-10; closer ones with less.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from affinity.operators.scale import broadcast_if_small, checkpoint
 
 WORDS = 5
 GROUPS = 128
-BANDS, ROWS = 28, 3
+BANDS, ROWS = 40, 3
 #: Clusters beyond this many documents are cut into tiles, and each pair of tiles is searched on its own.
 TILE = 64
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
