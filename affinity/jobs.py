@@ -5,7 +5,7 @@ writes the site's file formats:
 
 * ``item-averages REVIEWS OUT``            headed CSV asin,rating_avg by asin
 * ``brand-averages REVIEWS PRODUCTS OUT``  headed CSV brand,rating_avg by brand
-* ``rating-table RATINGS TABLE [BATCH]``   current-rating table, upserting BATCH
+* ``rating-table RATINGS OUT [CURRENT]``    current-rating table, merged into CURRENT
 * ``itemsets CASE VISITS SUPPORT OUT``     itemset report (CASE 1: users, 2: items)
 * ``similar-items RATINGS OUT``            item_a,item_b,similarity lines
 * ``user-based RATINGS HOLDOUT OUT``       user_id,item_id,prediction lines
@@ -14,7 +14,12 @@ writes the site's file formats:
 * ``betweenness RATINGS PREFIX``           (src,dst,score) lines
 * ``communities RATINGS PREFIX``           [a,b,c] lines per community
 
-Prediction jobs print the RMSE and the five-bucket error histogram.
+* ``trending SOURCE OUT CHECKPOINT [WORD ...]``  top tags of posts with a WORD, as a stream
+* ``archive SOURCE OUT CHECKPOINT``        every post once, as a stream
+* ``post-length SOURCE OUT CHECKPOINT``    sliding mean post length, as a stream
+* ``distinct-ids SOURCE OUT CHECKPOINT [FORMAT [METHOD]]``  users per window, as a stream
+
+Streams run until they are stopped. Prediction jobs print the RMSE and the five-bucket error histogram.
 """
 
 from __future__ import annotations
@@ -26,9 +31,12 @@ from pyspark.sql import functions as F
 
 from affinity.operators import cf, graph, itemsets, metrics, relational
 from affinity.operators import similarity as sim
+from affinity.operators.scale import stored
+from affinity.plans.graph import ROOT_BATCH
 from affinity.session import build_session, checkpoint_dir
 from affinity.sources import files
 from affinity.sources.reports import betweenness_lines, write_community_report, write_itemset_report
+from affinity.streaming import jobs as streams
 
 # ---------------------------------------------------------------- reviews
 
@@ -36,45 +44,32 @@ from affinity.sources.reports import betweenness_lines, write_community_report,
 def item_averages(spark: SparkSession, reviews_path: str, output: str) -> None:
     """Product score file; fails if ``output`` exists."""
     reviews = files.read_reviews(spark, reviews_path)
-    result = relational.avg_rating_by_item(reviews).orderBy("asin")
-    files.write_csv(result, output, mode="errorifexists", single_file=True)
+    files.write_csv(relational.avg_rating_by_item(reviews), output, mode="errorifexists", one_file_by="asin")
 
 
 def brand_averages(spark: SparkSession, reviews_path: str, products_path: str, output: str) -> None:
     """Brand score file; overwrites ``output``; brand spaces are kept."""
     result = relational.avg_rating_by_brand(
         files.read_reviews(spark, reviews_path), files.read_products(spark, products_path)
-    ).orderBy("brand")
-    files.write_csv(result, output, mode="overwrite", single_file=True)
+    )
+    files.write_csv(result, output, mode="overwrite", one_file_by="brand")
 
 
 # ---------------------------------------------------------------- ratings
 
 
-def rating_table(spark: SparkSession, ratings_path: str, table_path: str, batch_path: str | None = None) -> DataFrame:
-    """Build the current-rating table from a rating CSV, or merge a new
-    rating CSV batch into an existing table. The merged table is written to
-    a new version folder (``table_path/v=N``) so readers never see a partial
-    table; merging the same batch again gives the same rows."""
-    import os
-
-    def versions() -> list[int]:
-        if not os.path.isdir(table_path):
-            return []
-        return sorted(int(d[2:]) for d in os.listdir(table_path) if d.startswith("v="))
-
-    existing = versions()
-    if batch_path is None or not existing:
-        merged = relational.current_ratings(files.read_ratings(spark, ratings_path))
+def rating_table(spark: SparkSession, ratings_path: str, output: str, current: str | None = None) -> DataFrame:
+    """Build the current-rating table from a rating CSV, or merge the CSV as a
+    new batch into the table at ``current``. The result is written to
+    ``output``, a new path, so readers never see a partial table; merging the
+    same batch again gives the same rows."""
+    ratings = files.read_ratings(spark, ratings_path)
+    if current is None:
+        merged = relational.current_ratings(ratings)
     else:
-        current = spark.read.parquet(f"{table_path}/v={existing[-1]}")
-        merged = relational.merge_rating_batch(current, files.read_ratings(spark, batch_path))
-    version = (existing[-1] + 1) if existing else 0
-    out = f"{table_path}/v={version}"
-    merged.repartition("user_id", "item_id").sortWithinPartitions("user_id", "item_id").write.mode(
-        "overwrite"
-    ).parquet(out)
-    return spark.read.parquet(out)
+        merged = relational.merge_rating_batch(spark.read.parquet(current), ratings)
+    merged.repartition("user_id", "item_id").sortWithinPartitions("user_id", "item_id").write.parquet(output)
+    return spark.read.parquet(output)
 
 
 # ---------------------------------------------------------------- itemsets
@@ -116,6 +111,8 @@ def _split(spark: SparkSession, ratings_path: str, holdout_path: str):
 
 
 def _report(predictions: DataFrame, output: str) -> DataFrame:
+    """Write the predictions and print their errors; they are computed once."""
+    predictions = stored(predictions)
     files.write_triples(predictions, ["user_id", "item_id", "prediction"], output)
     hist = metrics.error_histogram(predictions).orderBy("bucket").collect()
     for r in hist:
@@ -147,20 +144,44 @@ def als(spark: SparkSession, ratings_path: str, holdout_path: str, output: str)
 
 
 def betweenness(spark: SparkSession, ratings_path: str, prefix: str, min_common: int = 7) -> DataFrame:
-    edges = graph.co_rating_graph(files.read_ratings(spark, ratings_path), min_common)
-    scores = graph.edge_betweenness(edges)
+    edges = stored(graph.co_rating_graph(files.read_ratings(spark, ratings_path), min_common))
+    scores = graph.edge_betweenness(edges, batch=ROOT_BATCH)
     betweenness_lines(scores).write.mode("overwrite").text(f"{prefix}_betweenness")
     return scores
 
 
 def communities(spark: SparkSession, ratings_path: str, prefix: str, min_common: int = 7, compat: bool = False) -> DataFrame:
-    edges = graph.co_rating_graph(files.read_ratings(spark, ratings_path), min_common)
-    members = graph.communities(edges, compat=compat)
+    edges = stored(graph.co_rating_graph(files.read_ratings(spark, ratings_path), min_common))
+    ranked = graph.removal_order(graph.edge_betweenness(edges, batch=ROOT_BATCH))
+    members = graph.communities(edges, compat=compat, ranked=ranked)
     write_community_report(members, f"{prefix}_communities")
     return members
 
 
+# ---------------------------------------------------------------- streams
+
+
+def trending(spark: SparkSession, source: str, output: str, checkpoint: str, *keywords: str) -> None:
+    streams.top_hashtags_job(spark, source, output, checkpoint, keywords).awaitTermination()
+
+
+def post_length(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+    streams.sliding_post_length_job(spark, source, output, checkpoint).awaitTermination()
+
+
+def archive(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+    streams.post_archive_job(spark, source, output, checkpoint).awaitTermination()
+
+
+def distinct_ids(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "text", method: str = "hll") -> None:
+    streams.distinct_ids_job(spark, source, output, checkpoint, fmt, method).awaitTermination()
+
+
 JOBS = {
+    "trending": trending,
+    "archive": archive,
+    "post-length": post_length,
+    "distinct-ids": distinct_ids,
     "item-averages": item_averages,
     "brand-averages": brand_averages,
     "rating-table": rating_table,

@@ -36,6 +36,11 @@ from affinity.operators.scale import checkpoint, global_rank, prefix_sums, store
 DEC = "decimal(38,0)"
 
 
+def _square(column: str) -> Column:
+    """A whole number's square, exact beyond 64 bits."""
+    return F.col(column).cast("decimal(19,0)") * F.col(column).cast("decimal(19,0)")
+
+
 # ---------------------------------------------------------------- building
 
 
@@ -289,7 +294,7 @@ def _square_events(per_label: DataFrame) -> DataFrame:
     agg = per_label.groupBy("l", "c").agg(F.sum("delta").alias("delta"))
     w = Window.partitionBy("l").orderBy("c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = agg.withColumn("_after", F.sum("delta").over(w)).withColumn("_before", F.col("_after") - F.col("delta"))
-    return cum.select("c", (F.col("_after") * F.col("_after") - F.col("_before") * F.col("_before")).alias("dsq"))
+    return cum.select("c", (_square("_after") - _square("_before")).alias("dsq"))
 
 
 def modularity_sweep(edges: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
@@ -373,7 +378,7 @@ def sweep_with_frontier(edges: DataFrame, ranked: DataFrame | None = None) -> tu
     )
     sq = ev(before.select(F.col("p").alias("c"), (F.lit(1) - F.lit(2) * F.col("_x")).alias("d")), d_sq=F.col("d"))
     sq0 = ev(
-        deg.agg(F.sum(F.col("degree") * F.col("degree")).alias("s")).select(F.lit(0).alias("c"), "s"),
+        deg.agg(F.sum(_square("degree")).alias("s")).select(F.lit(0).alias("c"), "s"),
         d_sq=F.col("s"),
     )
 
@@ -440,7 +445,7 @@ def modularity(
         lab.join(deg, "vertex", "left")
         .withColumn("degree", F.coalesce("degree", F.lit(0)))
         .groupBy("community")
-        .agg(F.sum("degree").alias("k"), F.sum(F.col("degree") * F.col("degree")).alias("s"))
+        .agg(F.sum("degree").alias("k"), F.sum(_square("degree")).alias("s"))
         .join(inside, "community", "left")
         .withColumn("e", F.coalesce("e", F.lit(0)))
     )

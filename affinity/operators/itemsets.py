@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.scale import checkpoint
+from affinity.operators.scale import checkpoint, stored
 
 # ---------------------------------------------------------------- baskets
 
@@ -214,6 +214,22 @@ def son_candidates(bsk: DataFrame, support: int, chunks: int = 4, max_size: int
     return out
 
 
+def association_rules(found: DataFrame, n_baskets: int, confidence: float) -> DataFrame:
+    """Rules with one consequent from all frequent itemsets (``items, support``)
+    that reach ``confidence``: antecedent, consequent, support, confidence and
+    lift. Every part of a frequent set is frequent too, so both supports are
+    looked up among the sets."""
+    found = stored(found.select("items", "support"))
+    rules = found.where(F.size("items") > 1).select("items", "support", F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.array_except("items", F.array("consequent")))
+    before = found.select(F.col("items").alias("antecedent"), F.col("support").alias("n_antecedent"))
+    alone = found.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("support").alias("n_consequent"))
+    share = F.col("support") / F.col("n_antecedent")
+    return rules.join(before, "antecedent").join(alone, "consequent").where(share >= confidence).select(
+        "antecedent", "consequent", "support", share.alias("confidence"), (share / (F.col("n_consequent") / n_baskets)).alias("lift")
+    )
+
+
 def order_itemsets(itemsets: DataFrame) -> DataFrame:
     """Order by size, then element by element as strings."""
     return itemsets.orderBy(F.size("items"), "items")

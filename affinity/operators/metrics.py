@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 N_BUCKETS = 5
@@ -31,17 +31,16 @@ def rmse(predictions: DataFrame) -> DataFrame:
 def error_histogram(predictions: DataFrame) -> DataFrame:
     """Counts of absolute error in [0,1), [1,2), [2,3), [3,4) and >= 4; all
     five buckets are always present, with the RMSE repeated on each row."""
-    s = scored(predictions)
-    counts = s.groupBy(
+    counts = scored(predictions).groupBy(
         F.least(F.floor("e"), F.lit(N_BUCKETS - 1)).cast("int").alias("bucket")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    total = s.agg(F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse")).collect()[0]["rmse"]
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("e") * F.col("e")).alias("squares"))
     buckets = predictions.sparkSession.range(N_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    # The counts hold at most five rows.
+    # The counts hold at most five rows, so one window may span them all.
+    everything = Window.partitionBy()
     return buckets.join(F.broadcast(counts), "bucket", "left").select(
         "bucket",
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.lit(total).cast("double").alias("rmse"),
+        F.sqrt(F.sum("squares").over(everything) / F.sum("n").over(everything)).alias("rmse"),
     )
 
 

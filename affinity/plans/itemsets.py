@@ -55,6 +55,15 @@ def frequent_itemsets_by_item(
     return its.frequent_itemsets(bsk, _support(bsk, support), method)
 
 
+def visit_association_rules(
+    spark: SparkSession, data_dir: str, support: int | None = None, confidence: float = 0.5
+) -> DataFrame:
+    """Rules "who visited these also visited that" over the visit histories."""
+    bsk = visit_baskets(spark, data_dir, "user")
+    found = its.frequent_itemsets(bsk, _support(bsk, support))
+    return its.association_rules(found, bsk.count(), confidence)
+
+
 def frequent_single_items(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
     """Items visited by at least ``support`` distinct users."""
     bsk = visit_baskets(spark, data_dir, "user")
@@ -80,12 +89,12 @@ def son_local_candidates(
     spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = 4
 ) -> DataFrame:
     """SON pass 1 over visit baskets: each itemset locally frequent in some
-    chunk, with the number of chunks where it is. The chunk count is capped
-    so that each chunk's scaled support stays at least 3 baskets; below that
-    nearly every subset of a basket is locally frequent."""
+    chunk, with the number of chunks where it is. The default support is 2% of
+    the baskets but at least three for each chunk; below that nearly every
+    subset of a basket is locally frequent."""
     bsk = visit_baskets(spark, data_dir, "user")
-    s = _support(bsk, support)
-    local = its.son_candidates(bsk, s, max(1, min(chunks, s // 3)))
+    s = support if support is not None else max(3 * chunks, _support(bsk, None))
+    local = its.son_candidates(bsk, s, chunks)
     return local.groupBy("items").agg(F.count(F.lit(1)).alias("n_chunks")).select(
         "items", F.size("items").cast("int").alias("size"), F.col("n_chunks").cast("long")
     )

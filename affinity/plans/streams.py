@@ -32,6 +32,11 @@ def sliding_post_length_watermarked(spark: SparkSession, data_dir: str) -> DataF
     return tf.sliding_text_length_watermarked(posts(spark, data_dir), 600)
 
 
+def post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post once, as first delivered."""
+    return tf.first_deliveries(posts(spark, data_dir))
+
+
 def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag occurrence."""
     return tf.extract_hashtags(posts(spark, data_dir))

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -61,9 +62,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared path"
     )
-
-
-def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the session has a checkpoint folder before iterative work
-    starts; see ``checkpoint_dir`` for where it comes from."""
-    return checkpoint_dir(spark)

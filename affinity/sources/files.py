@@ -32,15 +32,16 @@ def read_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, path: str, has_timestamp: bool = True) -> DataFrame:
-    """Headed rating CSV: ``user_id,item_id,rating,ts`` or, for held-out
-    ratings, the first three fields only. A line with another field count
-    fails the read."""
+    """Rating CSV with a header line per file, whatever it says. Fields are read
+    by position: ``user_id,item_id,rating,ts`` or, for held-out ratings, the
+    first three only. A line with another field count or a value of another
+    type fails the read, also when only some columns are used."""
     schema = RATINGS if has_timestamp else HOLDOUT
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
+        .option("columnPruning", False)
         .csv(path)
     )
 
@@ -70,11 +71,11 @@ def read_pairs(spark: SparkSession, path: str, scored: bool = True) -> DataFrame
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", one_file_by: str | None = None) -> None:
     """Headed CSV. Spaces are kept as they are (the writer would trim them by
-    default). ``single_file`` funnels the result through one writer task and
-    is meant for small reports only."""
-    out = df.coalesce(1) if single_file else df
+    default). ``one_file_by`` names a column to sort one single file by; one task
+    writes it, which is meant for small reports only."""
+    out = df.repartition(1).sortWithinPartitions(one_file_by) if one_file_by else df
     (
         out.write.mode(mode)
         .option("header", True)

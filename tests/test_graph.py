@@ -233,3 +233,21 @@ def test_components_of_long_paths_take_few_rounds(spark, monkeypatch, small):
     got = {r.vertex: r.component for r in g.connected_components(edges, small=small).collect()}
     assert got == {v: 1000 if 1000 <= v <= 2000 else 0 if v <= 50 else 2500 for v in got} and len(got) == 1001 + 51 + 101
     assert len(written) <= 2 * 16
+
+
+def test_community_favourites(spark, sf0001):
+    from collections import defaultdict
+
+    ratings = sorted(spark.read.parquet(os.path.join(sf0001, "ratings.parquet")).collect(), key=lambda r: (r.ts, r.rating))
+    current = {(r.user_id, r.item_id): r.rating for r in ratings}
+    members = {r.vertex: r.community for r in plan.user_communities(spark, sf0001, 3).collect()}
+    items = defaultdict(lambda: defaultdict(list))
+    for (user, item), rating in current.items():
+        if user in members:
+            items[members[user]][item].append(rating)
+    want = []
+    for community, rated in items.items():
+        best = sorted((-len(v), -sum(v) / len(v), i) for i, v in rated.items())[:5]
+        want += [(community, k + 1, list(members.values()).count(community), i, -n, round(-m, 9)) for k, (n, m, i) in enumerate(best)]
+    got = plan.community_favourites(spark, sf0001, 3).collect()
+    assert got and sorted((*tuple(r)[:5], round(r.mean_rating, 9)) for r in got) == sorted(want)

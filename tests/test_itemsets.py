@@ -57,11 +57,35 @@ def test_son_equals_fpgrowth_for_any_chunking(spark, sf001, chunks):
 
 
 def test_son_local_candidates_cover_frequent_sets(spark, sf001):
-    local = {r.items.__repr__() for r in plan.son_local_candidates(spark, sf001).collect()}
-    freq = {r.items.__repr__() for r in plan.frequent_itemsets_by_user(spark, sf001).collect()}
+    local = {r.items.__repr__() for r in plan.son_local_candidates(spark, sf001, 12).collect()}
+    freq = {r.items.__repr__() for r in plan.frequent_itemsets_by_user(spark, sf001, 12).collect()}
     assert freq <= local
 
 
+@pytest.mark.parametrize("chunks", [2, 4])
+def test_son_uses_the_chunks_it_is_given(spark, sf001, monkeypatch, chunks):
+    seen = []
+    monkeypatch.setattr(its, "chunked", lambda bsk, n, real=its.chunked: seen.append(n) or real(bsk, n))
+    plan.son_local_candidates(spark, sf001, chunks=chunks).collect()
+    assert seen == [chunks]
+
+
+def test_association_rules_equal_counting(spark, sf001):
+    baskets = [set(r["items"]) for r in plan.user_baskets(spark, sf001).collect()]
+    rules = plan.visit_association_rules(spark, sf001, support=8, confidence=0.4).collect()
+    assert rules and len({(tuple(r.antecedent), r.consequent) for r in rules}) == len(rules)
+    count = lambda items: sum(items <= b for b in baskets)
+    for r in rules:
+        before, both = count(set(r.antecedent)), count({*r.antecedent, r.consequent})
+        share = count({r.consequent}) / len(baskets)
+        assert r.antecedent == sorted(r.antecedent) and r.support == both >= 8
+        assert abs(r.confidence - both / before) < 1e-12 and abs(r.lift - both / before / share) < 1e-9
+    pairs = {(a, b) for basket in baskets for a in basket for b in basket if a != b}
+    items = {a: count({a}) for a, _ in pairs}
+    want = {(a, b) for a, b in pairs if items[a] >= 8 and items[b] >= 8 and (n := count({a, b})) >= 8 and n / items[a] >= 0.4}
+    assert want == {(r.antecedent[0], r.consequent) for r in rules if len(r.antecedent) == 1}
+
+
 def test_report_format(spark, scratch):
     found = its.frequent_itemsets(_fixture_baskets(spark), 2)
     out = os.path.join(scratch, "report")

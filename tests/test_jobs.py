@@ -58,10 +58,10 @@ def test_rating_table_upsert_is_idempotent(spark, sf001, scratch):
     first, second = ratings.randomSplit([0.5, 0.5], seed=3)
     p1 = _csv(first, os.path.join(scratch, "r1"))
     p2 = _csv(second, os.path.join(scratch, "r2"))
-    table = os.path.join(scratch, "table")
-    jobs.rating_table(spark, p1, table)
-    jobs.rating_table(spark, p1, table, p2)
-    again = jobs.rating_table(spark, p1, table, p2)
+    tables = [f"file://{scratch}/table{i}" for i in range(3)]
+    jobs.rating_table(spark, p1, tables[0])
+    jobs.rating_table(spark, p2, tables[1], tables[0])
+    again = jobs.rating_table(spark, p2, tables[2], tables[1])
     from affinity.operators.relational import current_ratings
 
     assert spark_rows(again.select("user_id", "item_id", "rating", "ts")) == spark_rows(current_ratings(ratings))
@@ -73,6 +73,16 @@ def test_malformed_rating_line_fails(spark, scratch):
         fh.write("user_id,item_id,rating,ts\n1,2,3.0,4\n1,2,oops\n")
     with pytest.raises(Exception):
         files.read_ratings(spark, path).collect()
+    with pytest.raises(Exception):
+        files.read_ratings(spark, path).select("user_id", "item_id").collect()
+
+
+def test_rating_files_with_any_header(spark, scratch):
+    for name, header in (("a.csv", "user_id,item_id,rating,ts"), ("b.csv", "userId,movieId,rating,timestamp")):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(f"{header}\n1,9223372036854775807,3.5,4\n")
+    got = files.read_ratings(spark, os.path.join(scratch, "*.csv"))
+    assert spark_rows(got) == [(1, 2**63 - 1, 3.5, 4)] * 2
 
 
 def test_prediction_job_writes_lines(spark, sf001, scratch):

@@ -68,13 +68,12 @@ def test_hll_estimate_within_stated_error(spark, sf001):
         assert abs(e - r.n) <= max(2, 0.1 * r.n)
 
 
-def test_fm_estimate_is_reasonable(spark, sf001):
-    ids = plan.ids(spark, sf001)
-    est = tf.distinct_estimate_fm(ids, window="10 minutes").collect()
-    exact = {r.w.start: r.n for r in ids.groupBy(F.window("received_at", "10 minutes").alias("w"))
-             .agg(F.count_distinct("id").alias("n")).collect()}
-    for r in est:
-        assert exact[r.window_start] / 4 <= r.estimate <= exact[r.window_start] * 4
+@pytest.mark.parametrize("n", [1000, 5000])
+def test_fm_estimate_is_unbiased(spark, n):
+    """The mean over 200 windows of distinct IDs is close to their number."""
+    ids = spark.range(200 * n).select(F.timestamp_seconds(F.expr(f"2 * (id div {n})")).alias("received_at"), "id")
+    mean, windows = tf.distinct_estimate_fm(ids).agg(F.avg("estimate"), F.count("*")).first()
+    assert windows == 200 and abs(mean / n - 1) < 0.15
 
 
 def _split_posts(spark, src, dest, parts):
@@ -113,30 +112,19 @@ def test_stream_restart_equals_batch(spark, sf0001, scratch):
 
 
 def test_top_hashtag_stream_equals_batch(spark, sf0001, scratch):
+    """Also after a restart, with posts that arrive long after their windows."""
     import shutil
 
-    landing = os.path.join(scratch, "landing")
+    pieces = _split_posts(spark, os.path.join(sf0001, "posts.parquet"), os.path.join(scratch, "pieces"), 2)
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "top", "ck"))
     os.makedirs(landing)
-    shutil.copy(os.path.join(sf0001, "posts.parquet"), os.path.join(landing, "a-posts.parquet"))
-    # A final post far ahead in event time, with no tags, moves the
-    # watermark past every window so all of them are emitted.
-    last = spark.read.parquet(os.path.join(sf0001, "posts.parquet")).agg(F.max("created_at")).first()[0]
-    sentinel = spark.createDataFrame([(0, 0, "no tags here")], "post_id long, user_id long, text string").select(
-        "post_id", "user_id",
-        (F.lit(last) + F.expr("INTERVAL 45 DAYS")).alias("created_at"),
-        (F.lit(last) + F.expr("INTERVAL 45 DAYS")).alias("received_at"),
-        F.lit(None).cast("string").alias("lang"), "text")
-    sentinel.coalesce(1).write.parquet(os.path.join(scratch, "sentinel"))
-    for f in os.listdir(os.path.join(scratch, "sentinel")):
-        if f.endswith(".parquet"):
-            shutil.copy(os.path.join(scratch, "sentinel", f), os.path.join(landing, "b-sentinel.parquet"))
-    out = os.path.join(scratch, "top")
-    ck = os.path.join(scratch, "ck")
-    q = jobs.top_hashtags_job(spark, landing, out, ck, lateness="40 days", available_now=True, max_files=1)
-    q.awaitTermination()
-    want = spark_rows(plan.sliding_top_hashtags(spark, sf0001))
-    got = spark_rows(spark.read.parquet(out).select("window_start", "rank", "tag", "n"))
-    assert got == want
+    for i, piece in enumerate(reversed(pieces)):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(piece, f), os.path.join(landing, f"{i}-{f}"))
+        jobs.top_hashtags_job(spark, landing, out, ck, available_now=True).awaitTermination()
+    got = spark_rows(jobs.read_top_hashtags(spark, out).select("window_start", "rank", "tag", "n"))
+    assert got == spark_rows(plan.sliding_top_hashtags(spark, sf0001))
 
 
 def test_id_stream_from_text_lines(spark, scratch):
@@ -182,3 +170,21 @@ def test_integer_line_parsing(spark):
     got = [r.id for r in df.collect()]
     assert got == [12, 5, 42, 0, 7, -(2**63), 2**63 - 1, None, None, None, None, None, None, None, None,
                    None, None, None]
+
+
+def test_archive_holds_every_post_once(spark, sf0001, scratch):
+    import shutil
+
+    rows = spark.read.parquet(os.path.join(sf0001, "posts.parquet")).collect()
+    key = lambda r: (r.received_at, r.created_at, r.user_id, r.lang is not None, r.lang or "", r.text)
+    want = {}
+    for r in sorted(rows, key=key):
+        want.setdefault(r.post_id, (r.post_id, r.user_id, r.created_at, r.received_at, r.lang, r.text))
+    assert {r.post_id: tuple(r) for r in plan.post_archive(spark, sf0001).collect()} == want
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "archive", "ck"))
+    os.makedirs(landing)
+    for name in ("a", "b"):  # the second run sees every post again
+        shutil.copy(os.path.join(sf0001, "posts.parquet"), os.path.join(landing, f"{name}.parquet"))
+        jobs.post_archive_job(spark, landing, out, ck, available_now=True).awaitTermination()
+    got = jobs.read_updates(spark, out, ["post_id"]).collect()
+    assert {r.post_id: tuple(r) for r in got} == want and len(got) == len(want)
