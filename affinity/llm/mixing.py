@@ -118,8 +118,9 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shard_words: int = 1 <<
         .withColumn("low", F.greatest(F.col("at"), F.col("block") * block_words))
     )
     low, high = F.col("low") - F.col("block") * block_words, F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block_words) - F.col("block") * block_words
+    # Spark cannot tell how many slots the numbers above unfold to; a broadcast would not be bounded.
     mix = (
-        parts.join(slots, (F.col("block") == F.col("_block")) & F.col("source").eqNullSafe(F.col("_source")))
+        parts.join(slots.hint("merge"), (F.col("block") == F.col("_block")) & F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("n_words", F.least(high, F.col("room")) - low).where("n_words > 0")
         .select("shard", "place", "epoch", "row", "doc_id", (F.col("low") - F.col("at")).alias("first_word"), "n_words")
     )
