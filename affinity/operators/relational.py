@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions import usable_brand
-from affinity.operators.scale import global_rank
+from affinity.operators.scale import global_rank, stored
 
 # ---------------------------------------------------------------- reviews
 
@@ -160,9 +160,9 @@ def item_stats(train: DataFrame) -> DataFrame:
 def leave_one_out_means(train: DataFrame) -> DataFrame:
     """For each training rating, the user's mean over their other items;
     NULL when the user has no other item. Per-user sums are aggregated
-    first and joined back (many-to-one), so a hot user is never gathered
-    into one window partition."""
-    stats = user_stats(train)
+    first, stored and joined back, so a hot user is never gathered into one
+    window partition and Spark can split the user's rows in the join."""
+    stats = stored(user_stats(train))
     return train.join(stats, "user_id").select(
         "user_id",
         "item_id",

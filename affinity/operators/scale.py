@@ -114,37 +114,26 @@ def prefix_sum(
     return prefix_sums(df, order_col, {value_col: out_col}, partitions)
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.001, min_rows: int = 10_000) -> list:
-    """Keys holding more than ``fraction`` of the rows and more than
-    ``min_rows`` rows (below that, splitting costs more than it saves). At
-    most ``1 / fraction`` keys can qualify, so the list has a proven bound."""
-    total = df.count()
-    limit = max(1, int(total * fraction), min_rows)
-    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(key).collect()
-    return [r[0] for r in rows]
-
-
-def split_hot_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    salt_from: str,
-    hot: list,
-    salts: int = 16,
-) -> DataFrame:
-    """Inner equi-join on ``key`` in which each hot key's rows on the left
-    are spread over ``salts`` sub-keys (by a hash of ``salt_from``) and its
-    rows on the right are copied to every sub-key. Cold keys join as usual.
-    The output is the same as ``left.join(right, key)``; a hot key's pairs
-    are produced by ``salts`` tasks instead of one."""
-    if not hot:
+def hot_keys(df: DataFrame, key: str, block: int = 20_000) -> DataFrame:
+    """Keys with more than ``block`` rows, and the number of blocks (``_parts``)
+    that each needs. The rule looks at the key alone, never at the table's size."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block)
+    return stored(counts.select(key, F.ceil(F.col("_n") / block).cast("int").alias("_parts")))
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, key: str, salt_from: str, hot: DataFrame) -> DataFrame:
+    """Inner equi-join on ``key`` in which each hot key's rows on the left are
+    dealt to its blocks (by a hash of ``salt_from``) and its rows on the right are
+    copied to every block. Other keys join as usual. The output is the same as
+    ``left.join(right, key)``, but no task gets more than a block of a key's left
+    rows."""
+    if hot.isEmpty():
         return left.join(right, key)
-    is_hot = F.col(key).isin(hot)
-    lsalt = F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts))).otherwise(F.lit(0))
-    rsalt = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    l2 = left.withColumn("_salt", lsalt.cast("int"))
-    r2 = right.withColumn("_salt", F.explode(rsalt)).withColumn("_salt", F.col("_salt").cast("int"))
-    return l2.join(r2, [key, "_salt"]).drop("_salt")
+    hot = broadcast_if_small(hot)
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = left.join(hot, key, "left").withColumn("_block", F.pmod(F.xxhash64(salt_from), parts).cast("int")).drop("_parts")
+    copied = right.join(hot, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return dealt.join(copied, [key, "_block"]).drop("_block")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.relational import dense_index
-from affinity.operators.scale import checkpoint, global_rank, hot_keys, split_hot_join
+from affinity.operators.scale import checkpoint, global_rank, hot_keys, split_hot_join, stored
 
 EPS = 1e-9
 
@@ -39,8 +39,7 @@ def memberships(df: DataFrame, set_col: str, elem_col: str) -> DataFrame:
 
 
 def set_sizes(mem: DataFrame) -> DataFrame:
-    return mem.groupBy("sid").agg(F.count(F.lit(1)).alias("n"))
-
+    return stored(mem.groupBy("sid").agg(F.count(F.lit(1)).alias("n")))
 
 # ---------------------------------------------------------------- verification
 

@@ -28,8 +28,26 @@ def test_split_hot_join_equals_plain_join(spark):
     rows = [(0, i) for i in range(300)] + [(k % 40 + 1, k) for k in range(300)]
     left = spark.createDataFrame(rows, "key long, a long")
     right = spark.createDataFrame(rows, "key long, b long")
-    hot = hot_keys(left, "key", fraction=0.1, min_rows=1)
-    assert hot == [0]
+    hot = hot_keys(left, "key", block=50)
+    assert [tuple(r) for r in hot.collect()] == [(0, 6)]
     plain = sorted(tuple(r) for r in left.join(right, "key").collect())
-    split = sorted(tuple(r) for r in split_hot_join(left, right, "key", "a", hot, salts=8).select("key", "a", "b").collect())
-    assert plain == split
+    joined = split_hot_join(left, right, "key", "a", hot).select("key", "a", "b")
+    assert sorted(tuple(r) for r in joined.collect()) == plain
+    # The hot key's 90,000 pairs are made in several tasks.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = split_hot_join(left, right, "key", "a", hot).where("key = 0").groupBy(F.spark_partition_id()).count()
+        assert tasks.count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_joins_to_totals_can_be_split(spark):
+    """Both sides of the join come straight from a shuffle or a stored table, so
+    Spark may split a partition that one user fills."""
+    from affinity.operators.relational import leave_one_out_means
+
+    rows = [(0 if i % 3 else i, i, float(i % 5)) for i in range(900)]
+    means = leave_one_out_means(spark.createDataFrame(rows, "user_id long, item_id long, rating double"))
+    assert "Aggregate" not in means._jdf.queryExecution().optimizedPlan().toString()
+    assert means.count() == 900
