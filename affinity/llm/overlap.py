@@ -12,6 +12,11 @@ pairs exactly, and the verified links give the connected groups. Within a block
 or cluster, pairs that are already connected are not looked at again, and only
 links that connect something are emitted.
 
+No task holds a whole block or cluster (``connect``): large ones are dealt to parts,
+and a few members that every part gets connect them. Only members that are still
+apart from the largest group then meet the others, part by part. So a large group of
+near-copies costs little more than its own size.
+
 Two documents at the threshold of 0.75 miss every common block with a
 probability of 3e-10; closer ones with less.
 """
@@ -27,13 +32,15 @@ from pyspark.sql import functions as F
 
 from affinity.llm.textbytes import FOLDED, flat, hash_spans, mix, small_batches, spans, whole_groups
 from affinity.operators.graph import connected_components
-from affinity.operators.scale import broadcast_if_small, checkpoint
+from affinity.operators.scale import broadcast_if_small, checkpoint, stored
 
 WORDS = 5
 GROUPS = 128
 BANDS, ROWS = 40, 3
-#: Clusters beyond this many documents are cut into tiles, and each pair of tiles is searched on its own.
-TILE = 64
+#: Most points of a block, and most texts of a cluster, that one search starts from.
+BLOCK, CLUSTER = 1024, 64
+#: Members of a large block or cluster that all its parts get, about.
+HUBS = 4
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -92,8 +99,8 @@ def band_keys(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Links:
     """Union-find over the points of one search, with the links that joined two groups."""
 
-    def __init__(self, n: int):
-        self.group, self.made = np.arange(n), []
+    def __init__(self, groups: np.ndarray):
+        self.group, self.made = groups, []
 
     def join(self, a: int, b: int) -> None:
         x, y = self.group[a], self.group[b]
@@ -102,22 +109,27 @@ class Links:
             self.made.append((a, b))
 
 
-def search(vectors: np.ndarray, sizes: np.ndarray, same: Callable[[int, int], bool] | None = None, tile: np.ndarray | None = None, leaf: int = 32, fan: int = 8) -> list[tuple[int, int]]:
+def search(vectors: np.ndarray, sizes: np.ndarray, same: Callable[[int, int], bool] | None = None, side: np.ndarray | None = None, label: np.ndarray | None = None, leaf: int = 32, fan: int = 8) -> list[tuple[int, int]]:
     """Join points with themselves through an R-tree; returns links that connect all
     pairs whose bound (and ``same``, where given) allows a similarity of 0.75.
 
     Points are packed into leaves by size and direction; a node keeps the largest
     coordinates and smallest size below it. Two nodes are compared further only if
-    their bound allows a link and they are not one group already. With ``tile``
-    only pairs of different tiles are looked at."""
-    if len(sizes) == 2:  # the usual case
+    their bound allows a link and they are not one group already. Points with equal
+    ``label`` are one group from the start. Unless ``side`` is 0 only pairs of
+    different sides are looked at."""
+    if side is not None and not side.any():
+        side = None
+    if len(sizes) < 2 or (side is not None and (side == side[0]).all()):
+        return []
+    if len(sizes) == 2 and (label is None or label[0] != label[1]):  # the usual case
         shared = np.minimum(vectors[0], vectors[1]).sum()
         return [(0, 1)] if 7 * shared >= 3 * sizes.sum() and (same is None or same(0, 1)) else []
     lean = vectors @ np.where(np.arange(vectors.shape[1]) % 2, 1, -1)
     order = np.lexsort((lean, sizes))
     vectors, sizes = vectors[order], sizes[order]
-    links = Links(len(sizes))
-    tiles = None if tile is None else tile[order]
+    links = Links(np.arange(len(sizes)) if label is None else np.unique(label[order], return_inverse=True)[1])
+    sides = None if side is None else side[order]
     low = [np.arange(0, len(sizes), leaf)]
     boxes, least = [np.maximum.reduceat(vectors, low[0])], [np.minimum.reduceat(sizes, low[0])]
     while len(low[-1]) > 1:
@@ -141,8 +153,8 @@ def search(vectors: np.ndarray, sizes: np.ndarray, same: Callable[[int, int], bo
         shared = np.minimum(vectors[a, None], vectors[None, b]).sum(2)
         near = 7 * shared >= 3 * (sizes[a, None] + sizes[None, b])
         near &= links.group[a, None] != links.group[None, b]
-        if tiles is not None:
-            near &= tiles[a, None] != tiles[None, b]
+        if sides is not None:
+            near &= sides[a, None] != sides[None, b]
         x, y = np.nonzero(near)
         closest = np.argsort(-shared[x, y] / (sizes[a][x] + sizes[b][y]), kind="stable")
         for p, q in zip((x[closest] + a.start).tolist(), (y[closest] + b.start).tolist()):
@@ -196,33 +208,28 @@ def overlap_groups(docs: DataFrame) -> DataFrame:
     full = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = checkpoint(full.groupBy(*sign).agg(F.min(F.struct("doc_id", "keys", "point")).alias("one")).select(*sign, "one.*"))
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "key"):
-            keys = group.column("key").to_numpy()
-            same = keys[1:] == keys[:-1]
-            found = np.flatnonzero(np.concatenate((same, [False])) | np.concatenate(([False], same)))
-            if len(found):
-                yield from group.take(pa.array(found)).combine_chunks().to_batches()
-
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told: set[tuple] = set()
-        for group in whole_groups(batches, "key"):
-            keys, ids = group.column("key").to_numpy(), group.column("doc_id").to_pylist()
+        for group in whole_groups(batches, "part"):
+            keys, ids = group.column("part").to_numpy(), group.column("doc_id").to_pylist()
+            side, label = group.column("side").to_numpy(), group.column("label").to_numpy()
             sizes, vectors = group.column("n_shingles").to_numpy(), _unpack(group.column("point"))
             edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
             pairs = []
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                pairs += [tuple(sorted((ids[a + x], ids[a + y]))) for x, y in search(vectors[a:b], sizes[a:b])]
+                pairs += [tuple(sorted((ids[a + x], ids[a + y]))) for x, y in search(vectors[a:b], sizes[a:b], None, side[a:b], label[a:b])]
             fresh = set(pairs) - told
             told = told | fresh if len(told) < 1_000_000 else fresh
             yield _edges(sorted(fresh), group.schema.field("doc_id").type)
 
-    keyed = classes.select("doc_id", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key")
-    blocks = keyed.mapInArrow(shared, f"doc_id {name}, key long")
-    blocks = blocks.join(classes.select("doc_id", "n_shingles", "point"), "doc_id")
-    possible = checkpoint(blocks.repartition("key").sortWithinPartitions("key").mapInArrow(near, f"src {name}, dst {name}"))
-    clusters = checkpoint(connected_components(possible))
-    links = checkpoint(verified_links(docs, classes, clusters))
+    def possible(parts: DataFrame) -> DataFrame:
+        placed = parts.join(classes.select("doc_id", "n_shingles", "point"), "doc_id")
+        return placed.repartition("part").sortWithinPartitions("part").mapInArrow(near, f"src {name}, dst {name}")
+
+    keyed = classes.select("doc_id", F.explode("keys").alias("key"))
+    held = stored(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    clusters = checkpoint(connected_components(connect(stored(keyed.join(held, "key")), BLOCK, possible)))
+    links = verified_links(docs, classes, clusters)
     groups = connected_components(links).withColumnRenamed("component", "component_id")
     labels = checkpoint(classes.select(*sign, "doc_id").join(groups, F.col("doc_id") == F.col("vertex"), "left").select(*[F.col(c).alias(f"_{c}") for c in sign], F.coalesce("component_id", "doc_id").alias("component_id")))
     match = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
@@ -231,23 +238,51 @@ def overlap_groups(docs: DataFrame) -> DataFrame:
     return profiles.select("doc_id", *sign).join(labels, match, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def connect(members: DataFrame, most: int, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect, within each key, all pairs that ``find`` would link.
+
+    ``members`` has doc_id, key and n, the key's number of rows. ``find`` gets doc_id,
+    part, side and label, and links the documents of each part; no part has many more
+    than twice ``most`` rows. Keys with more rows are dealt to parts that share a few
+    hubs. If these links leave a key in several groups, the members outside its
+    largest one meet all others, again in parts."""
+    numbers = lambda n: F.sequence(F.lit(0), n - 1)
+    deal = lambda seed, n: F.pmod(F.xxhash64(F.lit(seed), "doc_id"), n).cast("int")
+    members = members.withColumn("tiles", F.ceil(F.col("n") / most).cast("int"))
+    hub = (F.col("tiles") > 1) & (deal(1, F.col("n")) < HUBS)
+    tile = F.explode(F.when(hub, numbers(F.col("tiles"))).otherwise(F.array(deal(2, F.col("tiles")))))
+    first = members.withColumn("tile", tile).select("doc_id", F.xxhash64("key", "tile").alias("part"), F.lit(0).alias("side"), F.xxhash64("doc_id").alias("label"))
+    links = stored(find(first))
+    large = stored(members.where("tiles > 1"))
+    if large.isEmpty():
+        return links
+    groups = connected_components(links)
+    large = stored(large.join(groups, F.col("doc_id") == F.col("vertex"), "left").select("doc_id", "key", "tiles", F.xxhash64(F.coalesce("component", "doc_id")).alias("label")))
+    sizes = large.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all")).withColumn("apart", F.col("all") - F.col("main.n"))
+    main = stored(main.where("apart > 0").select("key", F.col("main.label").alias("main"), F.ceil(F.col("apart") / most).cast("int").alias("others")))
+    if main.isEmpty():
+        return links
+    split = large.join(broadcast_if_small(main), "key")
+    apart = split.where("label != main").withColumn("other", deal(3, F.col("others"))).withColumn("tile", F.explode(numbers(F.col("tiles")))).withColumn("side", F.lit(1))
+    every = split.withColumn("other", F.explode(numbers(F.col("others")))).withColumn("tile", deal(2, F.col("tiles"))).withColumn("side", F.lit(2))
+    second = apart.unionByName(every).select("doc_id", F.xxhash64("key", "tile", "other").alias("part"), "side", "label")
+    return links.unionByName(stored(find(second)))
+
+
 def verified_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links between the documents of each cluster, checked on their sets."""
     name = docs.schema["doc_id"].dataType.simpleString()
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    members = clusters.join(checkpoint(sizes), "component").join(classes.select("doc_id", "sign_a", "sign_b"), F.col("vertex") == F.col("doc_id"))
-    # Document of tile t meets every tile: it goes to the pairs (t, other).
-    own = F.pmod(F.xxhash64("vertex"), F.col("tiles")).cast("int")
-    members = members.select(F.col("vertex"), "component", "tiles", F.col("sign_a").alias("_a"), F.col("sign_b").alias("_b"), own.alias("tile"))
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(checkpoint(members)), F.col("vertex") == F.col("doc_id")).drop("vertex")
-    other = F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    texts = texts.withColumn("other", other).withColumn("key", F.xxhash64("component", F.least("tile", "other"), F.greatest("tile", "other")))
+    sizes = stored(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n")))
+    members = clusters.join(sizes, "component").select(F.col("vertex").alias("doc_id"), F.col("component").alias("key"), "n")
+    signs = classes.select("doc_id", F.col("sign_a").alias("_a"), F.col("sign_b").alias("_b"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "key"):
+        for group in whole_groups(batches, "part"):
             group = group.combine_chunks()
             text = group.column("text").combine_chunks()
-            keys, ids, tile = group.column("key").to_numpy(), group.column("doc_id").to_pylist(), group.column("tile").to_numpy()
+            keys, ids = group.column("part").to_numpy(), group.column("doc_id").to_pylist()
+            side, label = group.column("side").to_numpy(), group.column("label").to_numpy()
             edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
             pairs = []
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -267,12 +302,15 @@ def verified_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) ->
                     at = np.minimum(np.searchsorted(large, small), len(large) - 1)
                     return bool(7 * np.count_nonzero(large[at] == small) >= 3 * (len(small) + len(large)))
 
-                tiles = tile[a:b][right]
-                between = tiles if len(set(tiles.tolist())) > 1 else None
-                pairs += [(ids[a + right[x]], ids[a + right[y]]) for x, y in search(vectors, sizes[right], same, between)]
+                pairs += [(ids[a + right[x]], ids[a + right[y]]) for x, y in search(vectors, sizes[right], same, side[a:b][right], label[a:b][right])]
             yield _edges(pairs, group.schema.field("doc_id").type)
 
-    return texts.select("doc_id", "text", "key", "tile", "_a", "_b").repartition("key").sortWithinPartitions("key").mapInArrow(verify, f"src {name}, dst {name}")
+    def check(parts: DataFrame) -> DataFrame:
+        wanted = stored(parts.join(signs, "doc_id"))
+        texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
+        return texts.repartition("part").sortWithinPartitions("part").mapInArrow(verify, f"src {name}, dst {name}")
+
+    return connect(stored(members), CLUSTER, check)
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

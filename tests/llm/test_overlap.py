@@ -56,6 +56,22 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in got.values()})
 
 
+def test_large_groups_in_small_parts_equal_brute_force(spark, monkeypatch):
+    """Also groups that hold chains of copies and texts that only share a passage."""
+    monkeypatch.setattr(overlap, "BLOCK", 6)
+    monkeypatch.setattr(overlap, "CLUSTER", 4)
+    r = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(40):  # made-up texts: each differs from the one before by a few words
+        words = [f"y{i}" if k in (i % 60, (i * 7) % 60) else w for k, w in enumerate(words)]
+        texts.append(" ".join(words))
+    texts += [" ".join(words[:40] + [f"z{r.randrange(999)}" for _ in range(12)]) for _ in range(40)]
+    data = [(i, t, *[None] * 6) for i, t in enumerate(texts)]
+    got = {d.doc_id: (d.n_shingles, d.component_id) for d in overlap.overlap_groups(frame(spark, data)).collect()}
+    assert got == brute(data)
+
+
 def test_no_documents_and_repeated_rows(spark):
     assert overlap.overlap_groups(frame(spark, [])).count() == 0
     row = (7, "one two three four five six", *[None] * 6)
