@@ -8,6 +8,7 @@ writes the site's file formats:
 * ``rating-table RATINGS OUT [CURRENT]``    current-rating table, merged into CURRENT
 * ``itemsets CASE VISITS SUPPORT OUT``     itemset report (CASE 1: users, 2: items)
 * ``similar-items RATINGS OUT``            item_a,item_b,similarity lines
+* ``similar-items-cosine RATINGS OUT [TRUTH]``  the same by cosine; with a file of true pairs, prints precision and recall
 * ``user-based RATINGS HOLDOUT OUT``       user_id,item_id,prediction lines
 * ``item-based RATINGS HOLDOUT PAIRS OUT`` the same, partners from a pairs file
 * ``als RATINGS HOLDOUT OUT``              the same, by matrix factorisation
@@ -16,7 +17,7 @@ writes the site's file formats:
 
 * ``trending SOURCE OUT CHECKPOINT [WORD ...]``  top tags of posts with a WORD, as a stream
 * ``archive SOURCE OUT CHECKPOINT``        every post once, as a stream
-* ``post-length SOURCE OUT CHECKPOINT``    sliding mean post length, as a stream
+* ``post-length SOURCE OUT CHECKPOINT [LATENESS]``  sliding mean post length, as a stream; posts later than, say, "10 minutes" are dropped
 * ``distinct-ids SOURCE OUT CHECKPOINT [FORMAT [METHOD]]``  users per window, as a stream
 
 Streams run until they are stopped. Prediction jobs print the RMSE and the five-bucket error histogram.
@@ -81,8 +82,8 @@ def frequent_itemsets(spark: SparkSession, case: str, visits_path: str, support:
     by = {"1": "user", "2": "item"}.get(str(case))
     if by is None:
         raise ValueError("case must be 1 or 2")
-    bsk = itemsets.baskets(files.read_interactions(spark, visits_path), by)
-    found = itemsets.frequent_itemsets(bsk, int(support))
+    rows = itemsets.basket_rows(files.read_interactions(spark, visits_path), by)
+    found = itemsets.frequent_itemsets(rows, int(support))
     write_itemset_report(found, output)
     return found
 
@@ -101,6 +102,20 @@ def similar_items(spark: SparkSession, ratings_path: str, output: str, threshold
     return found
 
 
+def similar_items_cosine(spark: SparkSession, ratings_path: str, output: str, truth_path: str | None = None, threshold: float = 0.5) -> DataFrame:
+    """Items similar by cosine, found with random hyperplanes and verified exactly, as
+    sorted headerless lines. ``truth_path`` has the pairs that should be found, as
+    lines of two items."""
+    mem = sim.memberships(files.read_ratings(spark, ratings_path), "item_id", "user_id")
+    found = stored(sim.similar_by_hyperplanes(mem, threshold))
+    files.write_triples(found.withColumnsRenamed({"a": "item_a", "b": "item_b"}), ["item_a", "item_b", "similarity"], output)
+    if truth_path:
+        truth = files.read_pairs(spark, truth_path, scored=False).select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))
+        score = sim.pair_metrics(found, truth).first()
+        print(f"precision: {score.precision}\nrecall: {score.recall}")
+    return found
+
+
 # ---------------------------------------------------------------- prediction
 
 
@@ -165,8 +180,11 @@ def trending(spark: SparkSession, source: str, output: str, checkpoint: str, *ke
     streams.top_hashtags_job(spark, source, output, checkpoint, keywords).awaitTermination()
 
 
-def post_length(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
-    streams.sliding_post_length_job(spark, source, output, checkpoint).awaitTermination()
+def post_length(spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str | None = None) -> None:
+    if lateness:
+        streams.sliding_post_length_watermarked_job(spark, source, output, checkpoint, lateness).awaitTermination()
+    else:
+        streams.sliding_post_length_job(spark, source, output, checkpoint).awaitTermination()
 
 
 def archive(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
@@ -187,6 +205,7 @@ JOBS = {
     "rating-table": rating_table,
     "itemsets": frequent_itemsets,
     "similar-items": similar_items,
+    "similar-items-cosine": similar_items_cosine,
     "user-based": user_based,
     "item-based": item_based,
     "als": als,

@@ -227,6 +227,8 @@ def edge_betweenness(edges: DataFrame, batch: int | None = None) -> DataFrame:
             per_edge = both.where(F.col("src").isNotNull()).select("src", "dst", "c")
             credits = per_edge if credits is None else credits.unionByName(per_edge)
             below = both.where(F.col("root").isNotNull()).select("root", F.col("p").alias("vertex"), F.col("c").alias("dep"))
+        if credits is not None:  # one running total, however many batches there are
+            credits = stored(credits.groupBy("src", "dst").agg(F.sum("c").alias("c")))
     base = edges.select("src", "dst")
     if credits is None:
         return base.withColumn("betweenness", F.lit(0.0))

@@ -1,7 +1,8 @@
 """Frequent-itemset mining over baskets.
 
-A basket DataFrame has ``basket_id string, items array<string>`` with
-distinct items. Support is an absolute number of baskets, inclusive.
+Visits are rows of ``basket_id string, item string``, each pair once; only FP-growth
+and the basket reports gather them into arrays. Support is an absolute number of
+baskets, inclusive.
 Two miners give the same result: ``FPGrowth`` (parallel FP-growth in
 ``pyspark.ml``) and a two-pass SON miner whose passes are equi-joins and
 aggregations keyed by a chunk column.
@@ -15,12 +16,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.scale import checkpoint, stored
+from affinity.operators.scale import checkpoint, hot_keys, split_hot_join, stored
 
 # ---------------------------------------------------------------- baskets
 
 
-def baskets(pairs: DataFrame, by: str = "user") -> DataFrame:
+def basket_rows(pairs: DataFrame, by: str = "user") -> DataFrame:
     """Case 'user': distinct item_id per user_id. Case 'item': distinct
     user_id per item_id. Strings are kept exactly."""
     if by == "user":
@@ -29,21 +30,16 @@ def baskets(pairs: DataFrame, by: str = "user") -> DataFrame:
         key, member = "item_id", "user_id"
     else:
         raise ValueError(f"basket case must be 'user' or 'item', not {by!r}")
-    return (
-        pairs.select(key, member)
-        .distinct()
-        .groupBy(F.col(key).alias("basket_id"))
-        .agg(F.array_sort(F.collect_list(member)).alias("items"))
-    )
+    return pairs.select(F.col(key).alias("basket_id"), F.col(member).alias("item")).distinct()
 
 
-def basket_rows(bsk: DataFrame) -> DataFrame:
-    """One row per (basket_id, item)."""
-    return bsk.select("basket_id", F.explode("items").alias("item"))
+def baskets(rows: DataFrame) -> DataFrame:
+    """Each basket's items in one array, ascending."""
+    return rows.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
-def count_baskets(bsk: DataFrame) -> int:
-    return bsk.count()
+def count_baskets(rows: DataFrame) -> int:
+    return rows.select("basket_id").distinct().count()
 
 
 def relative_support(support: int, n_baskets: int) -> float:
@@ -60,47 +56,51 @@ def default_support(n_baskets: int, fraction: float = 0.02) -> int:
 # ---------------------------------------------------------------- level 1
 
 
-def frequent_items(bsk: DataFrame, support: int) -> DataFrame:
+def frequent_items(rows: DataFrame, support: int) -> DataFrame:
     """Single items contained in at least ``support`` baskets."""
-    return (
-        basket_rows(bsk)
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("support"))
-        .where(F.col("support") >= support)
-    )
+    return rows.groupBy("item").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= support)
 
 
 # ---------------------------------------------------------------- counting
 
 
-def itemset_support(bsk: DataFrame, candidates: DataFrame) -> DataFrame:
+def pair_support(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Number of baskets of each pair of items that share one: ``item_a < item_b,
+    support``. Large baskets are split over tasks. ``keys`` are further columns
+    that hold one value per basket, to count by."""
+    rows = stored(rows.select(*keys, "basket_id", "item"))
+    left, right = rows.withColumnRenamed("item", "item_a"), rows.select("basket_id", F.col("item").alias("item_b"))
+    joined = split_hot_join(left, right, "basket_id", "item_a", hot_keys(rows, "basket_id"))
+    return joined.where("item_a < item_b").groupBy(*keys, "item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
+
+
+def itemset_support(rows: DataFrame, candidates: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Exact number of baskets containing each candidate ``items`` array.
 
-    Candidates are exploded to (candidate, item) and equi-joined with the
-    (item, basket) rows; a basket contains the candidate when all its items
-    matched. Candidates contained in no basket get support 0.
-    """
-    cand = candidates.select(F.array_sort("items").alias("items")).distinct()
-    cand_items = cand.select("items", F.explode("items").alias("item"))
+    The baskets of a candidate's rarest item are looked at for its other items.
+    Candidates contained in no basket get support 0."""
+    cand = candidates.select(*keys, F.array_sort("items").alias("items")).distinct()
+    sizes = rows.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("n"))
+    parts = cand.select(*keys, "items", F.explode("items").alias("item")).join(sizes, [*keys, "item"])
+    rarest = parts.groupBy(*keys, "items").agg(F.min(F.struct("n", "item"))["item"].alias("item"))
+    held = rarest.join(rows, [*keys, "item"]).select(*keys, "items", "basket_id", F.explode("items").alias("item"))
     hits = (
-        cand_items.join(basket_rows(bsk), "item")
-        .groupBy("items", "basket_id")
+        held.join(rows, [*keys, "basket_id", "item"])
+        .groupBy(*keys, "items", "basket_id")
         .agg(F.count(F.lit(1)).alias("_hit"))
         .where(F.col("_hit") == F.size("items"))
-        .groupBy("items")
+        .groupBy(*keys, "items")
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    return cand.join(hits, "items", "left").select(
-        "items", F.coalesce("support", F.lit(0)).cast("long").alias("support")
-    )
+    return cand.join(hits, [*keys, "items"], "left").select(*keys, "items", F.coalesce("support", F.lit(0)).cast("long").alias("support"))
 
 
 # ---------------------------------------------------------------- candidates
 
 
 def next_candidates(frequent: DataFrame, key_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Apriori join step: two frequent (k-1)-sets sharing their first k-2
-    items (sorted) give a k-set. Keyed by ``key_cols`` (e.g. a chunk) so
+    """Apriori join step for sets of two and more items: two frequent (k-1)-sets
+    sharing their first k-2 items (sorted) give a k-set. Keyed by ``key_cols`` (e.g. a chunk) so
     several independent miners run in one plan."""
     k1 = F.size("items")
     left = frequent.select(
@@ -143,75 +143,62 @@ def extension_candidates(pairs: DataFrame, block_size: int = 256) -> DataFrame:
     ).distinct()
 
 
-def frequent_pairs(bsk: DataFrame, support: int) -> DataFrame:
+def frequent_pairs(rows: DataFrame, support: int) -> DataFrame:
     """Item pairs contained in at least ``support`` baskets."""
-    singles = frequent_items(bsk, support)
-    cands = next_candidates(singles.select(F.array("item").alias("items")))
-    return itemset_support(bsk, cands).where(F.col("support") >= support)
+    frequent = rows.join(frequent_items(rows, support).select("item"), "item", "left_semi")
+    return pair_support(frequent).where(F.col("support") >= support).select(F.array("item_a", "item_b").alias("items"), "support")
 
 
-def all_pairs_of_frequent_items(bsk: DataFrame, support: int) -> DataFrame:
+def all_pairs_of_frequent_items(rows: DataFrame, support: int, block_size: int = 64) -> DataFrame:
     """Every unordered pair of distinct items that each reach the support,
-    with its exact basket count (possibly below support or zero)."""
-    singles = frequent_items(bsk, support)
-    cands = next_candidates(singles.select(F.array("item").alias("items")))
-    counted = itemset_support(bsk, cands)
-    return counted.select(
-        F.element_at("items", 1).alias("item_a"),
-        F.element_at("items", 2).alias("item_b"),
-        "support",
-    )
+    with its exact basket count (possibly below support or zero). The pairs are
+    made in squares of ``block_size`` items."""
+    items = stored(frequent_items(rows, support).select("item"))
+    blocks = max(1, math.ceil(items.count() / block_size))
+    own, every = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = items.select(F.col("item").alias("item_a"), own.alias("_x"), every.alias("_y"))
+    right = items.select(F.col("item").alias("item_b"), every.alias("_x"), own.alias("_y"))
+    pairs = left.join(right, ["_x", "_y"]).where("item_a < item_b").select("item_a", "item_b")
+    counted = pair_support(rows.join(items, "item", "left_semi"))
+    return pairs.join(counted, ["item_a", "item_b"], "left").select("item_a", "item_b", F.coalesce("support", F.lit(0)).cast("long").alias("support"))
 
 
 # ---------------------------------------------------------------- SON
 
 
-def chunked(bsk: DataFrame, chunks: int) -> DataFrame:
+def chunked(rows: DataFrame, chunks: int) -> DataFrame:
     """Assign each basket to one of ``chunks`` chunks by a hash of its id."""
-    return bsk.withColumn("chunk", F.pmod(F.xxhash64("basket_id"), F.lit(chunks)).cast("int"))
+    return rows.withColumn("chunk", F.pmod(F.xxhash64("basket_id"), F.lit(chunks)).cast("int"))
 
 
-def son_candidates(bsk: DataFrame, support: int, chunks: int = 4, max_size: int | None = None) -> DataFrame:
+def son_candidates(rows: DataFrame, support: int, chunks: int = 4, max_size: int | None = None) -> DataFrame:
     """SON pass 1: union of itemsets frequent within some chunk at the
     scaled support. An itemset is locally frequent when
     ``count * n_baskets >= support * chunk_size`` (integers, inclusive), so
     every globally frequent set is locally frequent in at least one chunk.
     All chunks are mined together, level by level, with ``chunk`` as a key.
     """
-    ck = chunked(bsk, chunks)
-    n_total = F.lit(bsk.count())
-    sizes = ck.groupBy("chunk").agg(F.count(F.lit(1)).alias("chunk_n"))
-    rows = ck.select("chunk", "basket_id", F.explode("items").alias("item"))
-    level = (
-        rows.groupBy("chunk", "item")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .join(F.broadcast(sizes), "chunk")
-        .where(F.col("cnt") * n_total >= F.lit(support) * F.col("chunk_n"))
-        .select("chunk", F.array("item").alias("items"))
-    )
-    level = checkpoint(level)
-    found = [level]
+    rows = stored(chunked(rows, chunks))
+    sizes = stored(rows.select("chunk", "basket_id").distinct().groupBy("chunk").agg(F.count(F.lit(1)).alias("chunk_n")))
+    n_total = sizes.agg(F.coalesce(F.sum("chunk_n"), F.lit(0))).first()[0]
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        often = F.col("support") * F.lit(n_total) >= F.lit(support) * F.col("chunk_n")
+        return checkpoint(counted.join(F.broadcast(sizes), "chunk").where(often).select("chunk", "items"))
+
+    level = frequent(rows.groupBy("chunk", F.array("item").alias("items")).agg(F.count(F.lit(1)).alias("support")))
+    found = level
     k = 1
     while (max_size is None or k < max_size) and not level.isEmpty():
-        cands = next_candidates(level, ("chunk",))
-        cand_items = cands.select("chunk", "items", F.explode("items").alias("item"))
-        level = checkpoint(
-            cand_items.join(rows, ["chunk", "item"])
-            .groupBy("chunk", "items", "basket_id")
-            .agg(F.count(F.lit(1)).alias("_hit"))
-            .where(F.col("_hit") == F.size("items"))
-            .groupBy("chunk", "items")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .join(F.broadcast(sizes), "chunk")
-            .where(F.col("cnt") * n_total >= F.lit(support) * F.col("chunk_n"))
-            .select("chunk", "items")
-        )
-        found.append(level)
+        if k == 1:
+            rows = stored(rows.join(level.select("chunk", F.col("items")[0].alias("item")), ["chunk", "item"], "left_semi"))
+            counted = pair_support(rows, ("chunk",)).select("chunk", F.array("item_a", "item_b").alias("items"), "support")
+        else:
+            counted = itemset_support(rows, next_candidates(level, ("chunk",)), ("chunk",)).where("support > 0")
+        level = frequent(counted)
+        found = found.unionByName(level)
         k += 1
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    return found
 
 
 def association_rules(found: DataFrame, n_baskets: int, confidence: float) -> DataFrame:
@@ -247,18 +234,18 @@ def _with_size(df: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(
-    bsk: DataFrame, support: int, method: str = "fpgrowth", chunks: int = 4
+    rows: DataFrame, support: int, method: str = "fpgrowth", chunks: int = 4
 ) -> DataFrame:
     """All frequent itemsets of every size: ``items, size, support``."""
-    n = bsk.count()
     if method == "fpgrowth":
+        bsk = baskets(rows)
         model = FPGrowth(
-            itemsCol="items", minSupport=relative_support(support, n), minConfidence=1.0
-        ).fit(bsk.select(F.array_distinct("items").alias("items")))
+            itemsCol="items", minSupport=relative_support(support, bsk.count()), minConfidence=1.0
+        ).fit(bsk.select("items"))
         found = model.freqItemsets.select("items", F.col("freq").alias("support"))
         return _with_size(found.where(F.col("support") >= support))
     if method == "son":
-        cands = son_candidates(bsk, support, chunks).select("items").distinct()
-        counted = itemset_support(bsk, cands).where(F.col("support") >= support)
+        cands = son_candidates(rows, support, chunks).select("items").distinct()
+        counted = itemset_support(rows, cands).where(F.col("support") >= support)
         return _with_size(counted)
     raise ValueError(f"unknown method {method!r}")

@@ -347,6 +347,13 @@ def verify_cosine(mem: DataFrame, pairs: DataFrame, threshold: float) -> DataFra
 # ---------------------------------------------------------------- accuracy
 
 
+def similar_by_hyperplanes(mem: DataFrame, threshold: float = 0.5, bits: int = 50, neighbours: int = 200, permutations: int = 9) -> DataFrame:
+    """Random-hyperplane signatures, sorted-permutation neighbours, then exact
+    cosine >= threshold."""
+    cands = sorted_neighbour_candidates(hyperplane_signatures(mem, bits), bits, neighbours, permutations)
+    return verify_cosine(mem, cands, threshold)
+
+
 def pair_metrics(found: DataFrame, truth: DataFrame) -> DataFrame:
     """tp, fp, fn, precision and recall of an unordered pair set."""
     def norm(df):

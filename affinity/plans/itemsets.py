@@ -15,24 +15,24 @@ from affinity.operators import itemsets as its
 from affinity.sources.tables import load_table
 
 
-def visit_baskets(spark: SparkSession, data_dir: str, by: str = "user") -> DataFrame:
-    return its.baskets(load_table(spark, data_dir, "interactions"), by)
+def visit_rows(spark: SparkSession, data_dir: str, by: str = "user") -> DataFrame:
+    return its.basket_rows(load_table(spark, data_dir, "interactions"), by)
 
 
-def _support(bsk: DataFrame, support: int | None) -> int:
-    return support if support is not None else its.default_support(bsk.count())
+def _support(rows: DataFrame, support: int | None) -> int:
+    return support if support is not None else its.default_support(its.count_baskets(rows))
 
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct items per user, ascending as strings."""
-    return visit_baskets(spark, data_dir, "user").select(
+    return its.baskets(visit_rows(spark, data_dir, "user")).select(
         F.col("basket_id").alias("user_id"), "items", F.size("items").cast("int").alias("n_items")
     )
 
 
 def item_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors per item, ascending as strings."""
-    return visit_baskets(spark, data_dir, "item").select(
+    return its.baskets(visit_rows(spark, data_dir, "item")).select(
         F.col("basket_id").alias("item_id"),
         F.col("items").alias("users"),
         F.size("items").cast("int").alias("n_users"),
@@ -43,46 +43,46 @@ def frequent_itemsets_by_user(
     spark: SparkSession, data_dir: str, support: int | None = None, method: str = "fpgrowth"
 ) -> DataFrame:
     """Item sets shared by at least ``support`` users' visit histories."""
-    bsk = visit_baskets(spark, data_dir, "user")
-    return its.frequent_itemsets(bsk, _support(bsk, support), method)
+    rows = visit_rows(spark, data_dir, "user")
+    return its.frequent_itemsets(rows, _support(rows, support), method)
 
 
 def frequent_itemsets_by_item(
     spark: SparkSession, data_dir: str, support: int | None = None, method: str = "fpgrowth"
 ) -> DataFrame:
     """User sets who together visited at least ``support`` items."""
-    bsk = visit_baskets(spark, data_dir, "item")
-    return its.frequent_itemsets(bsk, _support(bsk, support), method)
+    rows = visit_rows(spark, data_dir, "item")
+    return its.frequent_itemsets(rows, _support(rows, support), method)
 
 
 def visit_association_rules(
     spark: SparkSession, data_dir: str, support: int | None = None, confidence: float = 0.5
 ) -> DataFrame:
     """Rules "who visited these also visited that" over the visit histories."""
-    bsk = visit_baskets(spark, data_dir, "user")
-    found = its.frequent_itemsets(bsk, _support(bsk, support))
-    return its.association_rules(found, bsk.count(), confidence)
+    rows = visit_rows(spark, data_dir, "user")
+    found = its.frequent_itemsets(rows, _support(rows, support))
+    return its.association_rules(found, its.count_baskets(rows), confidence)
 
 
 def frequent_single_items(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
     """Items visited by at least ``support`` distinct users."""
-    bsk = visit_baskets(spark, data_dir, "user")
-    return its.frequent_items(bsk, _support(bsk, support)).select(
+    rows = visit_rows(spark, data_dir, "user")
+    return its.frequent_items(rows, _support(rows, support)).select(
         F.col("item").alias("item_id"), F.col("support").cast("long").alias("support")
     )
 
 
 def apriori_candidates(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
     """3-item candidates: a frequent pair plus any item of a frequent pair."""
-    bsk = visit_baskets(spark, data_dir, "user")
-    pairs = its.frequent_pairs(bsk, _support(bsk, support))
+    rows = visit_rows(spark, data_dir, "user")
+    pairs = its.frequent_pairs(rows, _support(rows, support))
     return its.extension_candidates(pairs.select("items"))
 
 
 def candidate_pair_support(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
     """Exact basket counts of every pair of frequent single items."""
-    bsk = visit_baskets(spark, data_dir, "user")
-    return its.all_pairs_of_frequent_items(bsk, _support(bsk, support))
+    rows = visit_rows(spark, data_dir, "user")
+    return its.all_pairs_of_frequent_items(rows, _support(rows, support))
 
 
 def son_local_candidates(
@@ -92,30 +92,25 @@ def son_local_candidates(
     chunk, with the number of chunks where it is. The default support is 2% of
     the baskets but at least three for each chunk; below that nearly every
     subset of a basket is locally frequent."""
-    bsk = visit_baskets(spark, data_dir, "user")
-    s = support if support is not None else max(3 * chunks, _support(bsk, None))
-    local = its.son_candidates(bsk, s, chunks)
+    rows = visit_rows(spark, data_dir, "user")
+    s = support if support is not None else max(3 * chunks, _support(rows, None))
+    local = its.son_candidates(rows, s, chunks)
     return local.groupBy("items").agg(F.count(F.lit(1)).alias("n_chunks")).select(
         "items", F.size("items").cast("int").alias("size"), F.col("n_chunks").cast("long")
     )
 
 
-def brand_baskets(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def brand_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per reviewer, the distinct usable brands of all product rows whose
     asin the reviewer reviewed."""
     brands = products.select("asin", "brand").where(usable_brand(F.col("brand")))
     pairs = reviews.select("reviewer_id", "asin").distinct().join(brands, "asin")
-    return (
-        pairs.select("reviewer_id", "brand")
-        .distinct()
-        .groupBy(F.col("reviewer_id").alias("basket_id"))
-        .agg(F.array_sort(F.collect_list("brand")).alias("items"))
-    )
+    return pairs.select(F.col("reviewer_id").alias("basket_id"), F.col("brand").alias("item")).distinct()
 
 
 def frequent_brand_sets(
     spark: SparkSession, data_dir: str, support: int | None = None, method: str = "fpgrowth"
 ) -> DataFrame:
     """Brand sets that at least ``support`` reviewers have all reviewed."""
-    bsk = brand_baskets(load_table(spark, data_dir, "reviews"), load_table(spark, data_dir, "products"))
-    return its.frequent_itemsets(bsk, _support(bsk, support), method)
+    rows = brand_rows(load_table(spark, data_dir, "reviews"), load_table(spark, data_dir, "products"))
+    return its.frequent_itemsets(rows, _support(rows, support), method)

@@ -27,11 +27,6 @@ def sliding_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf.sliding_text_length(posts(spark, data_dir))
 
 
-def sliding_post_length_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, leaving out posts that arrive behind a 10-minute watermark."""
-    return tf.sliding_text_length_watermarked(posts(spark, data_dir), 600)
-
-
 def post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post once, as first delivered."""
     return tf.first_deliveries(posts(spark, data_dir))

@@ -38,7 +38,7 @@ def test_odd_rows_keep_padded_items(spark):
 def _fixture_baskets(spark):
     rows = [("u1", "a"), ("u1", "b"), ("u1", "c"), ("u2", "a"), ("u2", "b"),
             ("u3", "a"), ("u3", "c"), ("u4", "b"), ("u4", "c"), ("u4", "b")]
-    return its.baskets(spark.createDataFrame(rows, "user_id string, item_id string"), "user")
+    return its.basket_rows(spark.createDataFrame(rows, "user_id string, item_id string"), "user")
 
 
 @pytest.mark.parametrize("method", ["fpgrowth", "son"])
@@ -50,7 +50,7 @@ def test_worked_example(spark, method):
 
 @pytest.mark.parametrize("chunks", [1, 2, 3])
 def test_son_equals_fpgrowth_for_any_chunking(spark, sf001, chunks):
-    bsk = plan.visit_baskets(spark, sf001, "user")
+    bsk = plan.visit_rows(spark, sf001, "user")
     fp = spark_rows(its.frequent_itemsets(bsk, 12, "fpgrowth"))
     son = spark_rows(its.frequent_itemsets(bsk, 12, "son", chunks=chunks))
     assert fp == son and len(fp) > 0
@@ -62,6 +62,14 @@ def test_son_local_candidates_cover_frequent_sets(spark, sf001):
     assert freq <= local
 
 
+def test_pairs_of_a_split_basket_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(its, "hot_keys", lambda rows, key, real=its.hot_keys: real(rows, key, block=50))
+    rows = spark.range(300).select(F.lit("big").alias("basket_id"), F.format_string("i%03d", "id").alias("item"))
+    rows = rows.union(spark.createDataFrame([("small", "i001"), ("small", "i002")], rows.schema))
+    counts = {(r.item_a, r.item_b): r.support for r in its.all_pairs_of_frequent_items(rows, 1).collect()}
+    assert len(counts) == 300 * 299 // 2 and counts.pop(("i001", "i002")) == 2 and set(counts.values()) == {1}
+
+
 @pytest.mark.parametrize("chunks", [2, 4])
 def test_son_uses_the_chunks_it_is_given(spark, sf001, monkeypatch, chunks):
     seen = []
@@ -95,4 +103,4 @@ def test_report_format(spark, scratch):
 
 def test_unknown_case_is_an_error(spark):
     with pytest.raises(ValueError):
-        its.baskets(spark.createDataFrame([("u", "i")], "user_id string, item_id string"), "basket")
+        its.basket_rows(spark.createDataFrame([("u", "i")], "user_id string, item_id string"), "basket")

@@ -97,6 +97,19 @@ def test_prediction_job_writes_lines(spark, sf001, scratch):
     assert lines.where(F.col("prediction").isNull()).count() == 0
 
 
+def test_cosine_job_scores_its_pairs(spark, sf0001, scratch, capsys):
+    from affinity.plans import similarity
+
+    ratings = _csv(spark.read.parquet(os.path.join(sf0001, "ratings.parquet")), os.path.join(scratch, "ratings"))
+    truth = similarity.item_cosine_pairs(spark, sf0001)
+    path = os.path.join(scratch, "truth")
+    truth.select("item_a", "item_b").write.csv(path)
+    found = jobs.similar_items_cosine(spark, ratings, os.path.join(scratch, "pairs"), path)
+    assert 0 < found.count() <= truth.count()
+    said = dict(line.split(": ") for line in capsys.readouterr().out.strip().splitlines() if ": " in line)
+    assert float(said["precision"]) == 1 and float(said["recall"]) >= 0.9
+
+
 def test_unknown_job_prints_usage():
     with pytest.raises(SystemExit) as stop:
         jobs.main(["no-such-job"])

@@ -138,27 +138,23 @@ def test_id_stream_from_text_lines(spark, scratch):
     assert sum(1 for _ in rows) >= 1 and max(r.max_zeros for r in rows) == 3
 
 
-def test_watermarked_stream_drops_only_late_posts(spark, sf0001, scratch):
-    import shutil
-
-    # Deliver posts in arrival order, one file per slice, so the watermark
-    # advances between micro-batches as it would on a live stream.
-    pieces = _split_posts(spark, os.path.join(sf0001, "posts.parquet"), os.path.join(scratch, "pieces"), 4)
-    landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
-    for i, piece in enumerate(pieces):
-        for f in os.listdir(piece):
-            if f.endswith(".parquet"):
-                shutil.copy(os.path.join(piece, f), os.path.join(landing, f"{i}-{f}"))
-    out = os.path.join(scratch, "wm")
-    q = jobs.sliding_post_length_watermarked_job(
-        spark, landing, out, os.path.join(scratch, "ck"), available_now=True, max_files=1
-    )
-    q.awaitTermination()
-    got = {r.window_start: r.n_posts for r in jobs.read_updates(spark, out, ["window_start"]).collect()}
-    full = {r.window_start: r.n_posts for r in plan.sliding_post_length(spark, sf0001).collect()}
-    assert got and set(got) <= set(full)
-    assert all(got[w] <= full[w] for w in got)
+def test_watermarked_stream_drops_only_late_posts(spark, scratch):
+    """Three deliveries of made-up posts; the last has one post an hour late and one a minute late."""
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "wm", "ck"))
+    for seconds in ([10_000], [10_200], [6_600, 10_140, 10_300]):
+        rows = spark.createDataFrame([(s,) for s in seconds], "s long")
+        time = F.timestamp_seconds("s")
+        rows.select(
+            F.col("s").alias("post_id"), F.lit(1).cast("long").alias("user_id"), time.alias("created_at"),
+            time.alias("received_at"), F.lit("en").alias("lang"), F.lit("made up").alias("text"),
+        ).write.mode("append").parquet(landing)
+        jobs.sliding_post_length_watermarked_job(spark, landing, out, ck, available_now=True).awaitTermination()
+    got = {int(r.window_start.timestamp()): r.n_posts for r in jobs.read_updates(spark, out, ["window_start"]).collect()}
+    want = {}
+    for s in (10_000, 10_200, 10_140, 10_300):
+        for start in range(s - 118, s + 1, 2):
+            want[start] = want.get(start, 0) + 1
+    assert got == want
 
 
 def test_integer_line_parsing(spark):
