@@ -17,7 +17,6 @@ distinct membership. Outputs are pairs ``a < b``.
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window
