@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the mix into sequences of 1024 tokens."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """Cut the mix into sequences of 1024 tokens, with their token ids."""
+    return packing.pack_documents(docs, tokenizer_path(), keep_ids=True)
 
 
 STAGES = [
