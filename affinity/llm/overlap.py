@@ -78,7 +78,7 @@ def points(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     counts = np.bincount(owner * GROUPS + (shingles % np.uint64(GROUPS)).astype(np.int64), minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
     out = np.zeros((len(sizes), GROUPS + 1), np.uint8)
     if len(sizes):
-        halved = np.maximum(0, np.ceil(np.log2((counts.max(1) + 1) / 256))).astype(np.int64)
+        halved = np.ceil(np.log2(np.maximum(counts.max(1), 255) / 255)).astype(np.int64)
         out[:, :GROUPS] = (counts + (1 << halved[:, None]) - 1) >> halved[:, None]
         out[:, GROUPS] = halved
     return out

@@ -101,3 +101,6 @@ def test_bound_never_underestimates():
         for j in range(3):
             shared = len(np.intersect1d(sets[ends[i] - sizes[i] : ends[i]], sets[ends[j] - sizes[j] : ends[j]]))
             assert np.minimum(counts[i], counts[j]).sum() >= shared
+    for most in (255, 256, 511, 1021):
+        vector = overlap.points(np.arange(most, dtype=np.uint64) * np.uint64(overlap.GROUPS), np.array([most]))[0].astype(int)
+        assert vector[0] << vector[-1] >= most
