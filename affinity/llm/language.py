@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from affinity.llm.textbytes import flat, small_batches, totals
 
@@ -24,6 +25,8 @@ UNITS = 8
 #: Size of the training sample: texts (twice as many at most), and windows of each.
 SAMPLE_TEXTS, SAMPLE_WINDOWS = 6000, 2
 UNDETERMINED = "und"
+#: A text is in a known language if one is likelier than all others together.
+LEAST_SCORE = 0.5
 _PARTS = ("W", "N", "U", "V")  # byte and state weights of the gates, and of the candidate
 
 
@@ -165,6 +168,22 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     letter is ``und`` with score 0. If only one label is known, it is the prediction;
     without any, all is ``und``. Only the text is used to predict. Every input row
     gets a row; other columns are not read."""
+    found = _predicted(docs.select("doc_id", "text"), labelled, ["doc_id"])
+    return found.select("doc_id", F.col("_lang").alias("lang_pred"), F.col("_score").alias("score"))
+
+
+def in_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The documents whose language can be told, learning from ``labelled``.
+
+    A text needs a letter, and its predicted language a score of ``LEAST_SCORE``.
+    Without any label nothing can be predicted, and every text with a letter stays."""
+    found = _predicted(docs, labelled, docs.columns)
+    told = (F.col("_lang") != UNDETERMINED) & (F.col("_score") >= LEAST_SCORE)
+    return found.where(F.col("_lettered") & (told | (F.col("_score") == 0))).select(docs.columns)
+
+
+def _predicted(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row with _lettered, _lang and _score."""
     languages, network = fit(labelled)
     sent = docs.sparkSession.sparkContext.broadcast(network.weights if network else None)
 
@@ -181,9 +200,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             best = pooled.argmax(1)
             shares = np.exp(pooled - pooled.max(1, keepdims=True))
             names = pa.array(languages or [UNDETERMINED]).take(pa.array(best))
-            yield pa.record_batch([batch.column("doc_id"), names, pa.array(1 / shares.sum(1)), batch.column("lettered")], ["doc_id", "lang_pred", "score", "lettered"])
+            yield pa.record_batch([*map(batch.column, [*keep, "_lettered"]), names, pa.array(1 / shares.sum(1))], [*keep, "_lettered", "_lang", "_score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(languages))
-    found = docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, lettered boolean")
-    return found.select("doc_id", F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"), F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    added = [T.StructField("_lettered", T.BooleanType()), T.StructField("_lang", T.StringType()), T.StructField("_score", T.DoubleType())]
+    found = docs.withColumn("_lettered", lettered).mapInArrow(predict, T.StructType([docs.schema[c] for c in keep] + added))
+    known = F.col("_lettered") & F.lit(bool(languages))
+    return found.select(*keep, "_lettered", F.when(known, F.col("_lang")).otherwise(UNDETERMINED).alias("_lang"), F.when(known, F.col("_score")).otherwise(0.0).alias("_score"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from affinity.llm import language, mixing, overlap, packing, secret_scan
 from affinity.llm.queries import fold, tokenizer_path
@@ -21,10 +20,9 @@ from affinity.sources.tables import load_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and those without letters."""
-    found = language.identify_languages(docs, docs.where(fold(4) != 2))
-    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents whose language cannot be told: null texts, those without letters,
+    and those for which no language is likelier than all others together."""
+    return language.in_known_language(docs, docs.where(fold(4) != 2))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

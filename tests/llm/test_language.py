@@ -44,3 +44,18 @@ def test_texts_without_letters_and_few_labels(spark):
         assert got[doc_id].lang_pred == ("en" if text and any(c.isalpha() for c in text) else "und")
     assert {r.lang_pred for r in language.identify_languages(frame(spark, data), frame(spark, [])).collect()} == {"und"}
     assert language.identify_languages(frame(spark, []), frame(spark, data)).count() == 0
+
+
+def test_documents_in_a_known_language_stay(spark, monkeypatch):
+    data = rows()
+    lettered = sorted(d for d, text, *_ in data if text and any(c.isalpha() for c in text))
+    kept = lambda labelled: sorted(r.doc_id for r in language.in_known_language(frame(spark, data), frame(spark, labelled)).collect())
+    assert kept([]) == kept(data) == lettered
+    # Made-up texts: two languages with letters of their own, and one text that is half of each.
+    texts = [("abcde " * 20, "aa"), ("vwxyz " * 20, "bb")] * 30
+    known = frame(spark, [(i, t, lang, *[None] * 5) for i, (t, lang) in enumerate(texts)])
+    new = frame(spark, [(1, "abcde " * 30, *[None] * 6), (None, "vwxyz " * 30, *[None] * 6), (3, "abcde " * 32 + "vwxyz " * 32, *[None] * 6)])
+    scores = {r.doc_id: r.score for r in language.identify_languages(new, known).collect()}
+    monkeypatch.setattr(language, "LEAST_SCORE", (scores[3] + min(scores[1], scores[None])) / 2)
+    assert scores[3] < language.LEAST_SCORE
+    assert {r.doc_id for r in language.in_known_language(new, known).collect()} == {1, None}
