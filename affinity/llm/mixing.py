@@ -17,23 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.textbytes import flat, small_batches, spans
-from affinity.operators.scale import broadcast_if_small, checkpoint, global_rank, prefix_sums
+from affinity.operators.scale import broadcast_if_small, checkpoint, global_rank, numbered, prefix_sums
 
 MOST_REPEATS = 3
 PRIME = "9223372036854775783"  # 2**63 - 25
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
+def document_sizes(docs: DataFrame, row: str | None = None) -> DataFrame:
     """doc_id, source and the number of words of every text, with a row number
-    that tells repeated doc_ids apart. Pinned, so that the numbers stay."""
+    that tells repeated doc_ids apart: the column ``row``, or else a new one.
+    Pinned, so that the numbers stay."""
+    number = [row] if row else []
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            yield pa.record_batch([batch.column("doc_id"), batch.column("source"), pa.array(spans(*flat(batch.column("text")))[2], pa.int64())], ["doc_id", "source", "size"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("source"), pa.array(spans(*flat(batch.column("text")))[2], pa.int64()), *map(batch.column, number)], ["doc_id", "source", "size", *["row"] * len(number)])
 
     kinds = [docs.schema[c].dataType.simpleString() for c in ("doc_id", "source")]
-    sized = docs.select("doc_id", "source", "text").mapInArrow(rows, f"doc_id {kinds[0]}, source {kinds[1]}, size long")
-    return checkpoint(sized.withColumn("row", F.monotonically_increasing_id()))
+    sized = docs.select("doc_id", "source", "text", *number).mapInArrow(rows, f"doc_id {kinds[0]}, source {kinds[1]}, size long" + (", row long" if row else ""))
+    return checkpoint(sized if row else sized.withColumn("row", F.monotonically_increasing_id()))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -65,7 +67,7 @@ def _per_source(left: DataFrame, sources: DataFrame) -> DataFrame:
     return left.join(right, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
-def mix_sources(docs: DataFrame, block_words: int = 256, shard_words: int = 1 << 20, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, block_words: int = 256, shard_words: int = 1 << 20, seed: int = 7, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all documents.
 
     Returns two tables. The first has one row per input row: row, doc_id, size,
@@ -74,8 +76,9 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shard_words: int = 1 <<
     of that document. A source's taken words equal its target, rounded. No word is
     taken more than three times. The same input gives the same mix. Texts
     without words, null texts among them, are never taken; null is a source like
-    any other; other columns are not read."""
-    sizes = document_sizes(docs)
+    any other; other columns are not read. ``row`` names a column that numbers the
+    rows; without it they are numbered here."""
+    sizes = document_sizes(docs, row)
     targets = checkpoint(source_targets(sizes))
     place = F.struct(F.col("source").isNull().alias("a"), F.col("source").alias("b"), F.xxhash64(F.lit(seed), "doc_id").alias("c"), F.col("row").alias("d"))
     laid = checkpoint(prefix_sums(sizes.withColumn("place", place), "place", {"size": "end"}).drop("place"))
@@ -139,10 +142,12 @@ def taken_words(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: each pass over a source yields its taken texts again,
-    cut to the taken words. Keeps the input's columns; doc_id must be unique."""
-    _, mix = mix_sources(docs)
-    cuts = mix.groupBy("doc_id", "epoch").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("cuts"))
-    cuts = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("epoch", "cuts"))).alias("_passes"))
+    cut to the taken words. Keeps the input's columns. Rows that share a doc_id
+    are documents of their own."""
+    numbers = numbered(docs)
+    _, mix = mix_sources(numbers, row="_row")
+    cuts = mix.groupBy(F.col("row").alias("_row"), "epoch").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("cuts"))
+    cuts = cuts.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("epoch", "cuts"))).alias("_passes"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -163,7 +168,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
                     spots = [(offsets[i], offsets[i + 1])] if whole else [(starts[first[i] + a], ends[first[i] + b - 1]) for a, b in held]
                     take.append(i)
                     texts.append("\n".join(data[a:b].tobytes().decode("utf-8", "replace") for a, b in spots))
-            out = batch.drop_columns(["_passes"]).take(pa.array(take, pa.int64()))
+            out = batch.drop_columns(["_row", "_passes"]).take(pa.array(take, pa.int64()))
             yield out.set_column(out.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    return docs.join(cuts, "doc_id").mapInArrow(rows, docs.schema)
+    return numbers.join(cuts, "_row").mapInArrow(rows, docs.schema)

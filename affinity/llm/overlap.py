@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from affinity.llm.textbytes import FOLDED, flat, hash_spans, mix, small_batches, spans, whole_groups
 from affinity.operators.graph import connected_components
-from affinity.operators.scale import broadcast_if_small, checkpoint, stored
+from affinity.operators.scale import broadcast_if_small, checkpoint, numbered, stored
 
 WORDS = 5
 GROUPS = 128
@@ -314,6 +314,10 @@ def verified_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) ->
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without their near-copies: of each group the smallest doc_id stays."""
-    groups = overlap_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """The documents without their near-copies: of each group one row with the smallest
+    doc_id stays. Rows count by themselves, also if their doc_id is null or repeated."""
+    rows = numbered(docs)
+    groups = overlap_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

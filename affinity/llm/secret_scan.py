@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.scale import checkpoint
+from affinity.operators.scale import checkpoint, numbered
 
 #: kind: pattern, group of the value, fewest characters of the value. Matches are
 #: taken from the left without overlap, and those with shorter values are dropped.
@@ -84,14 +84,15 @@ def all_spans(found: DataFrame) -> Column:
 
 def mask_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every found secret replaced by ``mark``. Overlapping spans
-    are masked as one. Needs a unique doc_id; null texts stay null."""
-    found = find_secrets(docs)
-    spans = found.select(F.col("doc_id").alias("_doc"), all_spans(found).alias("_spans")).where(F.size("_spans") > 0)
+    are masked as one. Null texts stay null. Every input row gives one row."""
+    rows = numbered(docs)
+    found = find_secrets(rows.select(F.col("_row").alias("doc_id"), "source", "text"))
+    spans = found.select(F.col("doc_id").alias("_row"), all_spans(found).alias("_spans")).where(F.size("_spans") > 0)
 
     def cut(state: Column, s: Column) -> Column:
         gap = F.when(s["start"] >= state["at"], F.concat(F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.lit(mark))).otherwise(F.lit(""))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap).alias("out"))
 
     masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    joined = docs.join(checkpoint(spans), F.col("doc_id") == F.col("_doc"), "left")
+    joined = rows.join(checkpoint(spans), "_row", "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)

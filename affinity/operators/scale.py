@@ -33,6 +33,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
+    """The same rows, stored with a number each, which stays when they are read again."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

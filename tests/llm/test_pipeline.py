@@ -13,3 +13,15 @@ def test_packed_sequences_hold_their_token_ids(spark):
     assert sum(p.length for p in pieces) > len(rows())
     for p in pieces:
         assert len(p.ids) == p.length and zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32
+
+
+def test_rows_count_without_a_doc_id_of_their_own(spark):
+    # Made-up texts and credentials; the first two rows are copies.
+    copy = "password = hunter22 and some more words of a text that is here twice"
+    texts = [(7, copy), (7, copy), (7, "token: abcdefgh stands in a text of its own"), (None, "a clean text that has no name at all"), (None, copy)]
+    docs = frame(spark, [(d, t, None, "a", *[None] * 4) for d, t in texts])
+    masked = [t.replace("password = hunter22", "[secret]").replace("token: abcdefgh", "[secret]") for _, t in texts]
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([texts[0], texts[2], texts[3]], key=str)
+    assert sorted(r.text for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()) == sorted(masked)
+    assert sorted(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == sorted(t for _, t in texts)
