@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from affinity.llm.textbytes import FOLDED, SEPARATORS, distinct, flat, hash_spans, small_batches, spans, totals
 from affinity.operators.scale import checkpoint
 
-DEPTH = 5
+DEPTH = 6
 LEAST_SHARE = 4e-7
 DIVERGENCE = 3.0
 DISCOUNT = 0.5

@@ -62,3 +62,10 @@ def test_nothing_to_learn_from(spark):
     assert st.score_texts(frame(spark, []), F.lit(True)).count() == 0
     got = st.score_texts(frame(spark, [(1, "ab", *[None] * 6)]), F.lit(False)).first()
     assert (got.n_tokens, got.n_known, got.train_tokens) == (2, 0, 0) and math.isclose(got.score, 2 * math.log10(0.5))
+
+
+def test_the_sixth_byte_back_counts(spark):
+    # Made-up words whose last letter follows from their first, six letters before.
+    tree = st.Tree(st.grow_tree(st.corpus_counts(frame(spark, [(i, "pmmmmma qmmmmmb " * 20, *[None] * 6) for i in range(9)]))))
+    likely = [tree.probability(np.array([int.from_bytes(word, "big")], np.uint64) & np.uint64((1 << 8 * (st.DEPTH + 1)) - 1))[0] for word in (b"pmmmmma", b"qmmmmmb")]
+    assert min(likely) > 0.9
