@@ -11,15 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import language, mixing, nearest, overlap, packing, quality, secret_scan, suffix_tree, tokens, urls
+from affinity.llm import alignment, collocations, extraction, language, mixing, nearest, overlap, packing, quality, secret_scan, suffix_tree, tokens, urls
 from affinity.sources.tables import load_table
 
 #: Host and path rules for pages.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(folds: int) -> Column:
@@ -88,3 +88,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return nearest.search(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups and links between the tokens that two tokenizers make of each document."""
+    aligned = alignment.align_tokens(load_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return collocations.collocations(load_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    return extraction.main_texts(load_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
