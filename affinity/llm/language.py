@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affinity.llm.columns import keeps_columns
 from affinity.llm.textbytes import flat, small_batches, totals
 
 WINDOW = 64
@@ -172,6 +173,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return found.select("doc_id", F.col("_lang").alias("lang_pred"), F.col("_score").alias("score"))
 
 
+@keeps_columns
 def in_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The documents whose language can be told, learning from ``labelled``.
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm.columns import keeps_columns
 from affinity.llm.textbytes import flat, small_batches, spans
 from affinity.operators.scale import broadcast_if_small, checkpoint, global_rank, numbered, prefix_sums
 
@@ -140,6 +141,7 @@ def taken_words(documents: DataFrame, mix: DataFrame) -> DataFrame:
     return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
+@keeps_columns
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: each pass over a source yields its taken texts again,
     cut to the taken words. Keeps the input's columns. Rows that share a doc_id

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm.columns import keeps_columns
 from affinity.llm.textbytes import FOLDED, flat, hash_spans, mix, small_batches, spans, whole_groups
 from affinity.operators.graph import connected_components
 from affinity.operators.scale import broadcast_if_small, checkpoint, numbered, stored
@@ -64,10 +65,10 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.not_equal(found[1:], found[:-1], out=keep[1:])
             sets.append(found[keep])
         else:
-            whole = np.uint64(size)
-            for word in words[low : low + size]:
-                whole = (whole ^ word) * _FOLD
-            sets.append(mix(np.array([whole] if size else [], np.uint64)))
+            whole = np.full(min(size, 1), size, np.uint64)
+            for k in range(low, low + size):
+                whole = (whole ^ words[k : k + 1]) * _FOLD
+            sets.append(mix(whole))
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.array([len(s) for s in sets], np.int64)
 
 
@@ -219,7 +220,9 @@ def overlap_groups(docs: DataFrame) -> DataFrame:
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 pairs += [tuple(sorted((ids[a + x], ids[a + y]))) for x, y in search(vectors[a:b], sizes[a:b], None, side[a:b], label[a:b])]
             fresh = set(pairs) - told
-            told = told | fresh if len(told) < 1_000_000 else fresh
+            if len(told) > 100_000:
+                told.clear()
+            told |= fresh
             yield _edges(sorted(fresh), group.schema.field("doc_id").type)
 
     def possible(parts: DataFrame) -> DataFrame:
@@ -313,6 +316,7 @@ def verified_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) ->
     return connect(stored(members), CLUSTER, check)
 
 
+@keeps_columns
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without their near-copies: of each group one row with the smallest
     doc_id stays. Rows count by themselves, also if their doc_id is null or repeated."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm.columns import keeps_columns
 from affinity.operators.scale import checkpoint, numbered
 
 #: kind: pattern, group of the value, fewest characters of the value. Matches are
@@ -82,6 +83,7 @@ def all_spans(found: DataFrame) -> Column:
     return F.array_sort(F.transform(F.concat(found["certain"], found["likely"]), key))
 
 
+@keeps_columns
 def mask_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every found secret replaced by ``mark``. Overlapping spans
     are masked as one. Null texts stay null. Every input row gives one row."""

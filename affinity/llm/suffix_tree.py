@@ -6,17 +6,15 @@ next-byte distribution diverges from that of the next shorter context (Ron, Sing
 and Tishby, 1996). Distributions are smoothed by absolute discounting: what a
 context takes from its counts goes to the shorter context's distribution.
 
-Contexts must make up a fixed share of all training positions (``LEAST_SHARE``), so
-the number of nodes is below ``DEPTH / LEAST_SHARE`` for a corpus of any size and the
-tree can be sent to every task. Counts cover all training texts.
-
-The texts' tokens are words and one end. A token's probability is the mean of two:
-the product of the tree's predictions over its bytes, and its frequency in training.
-Words that training lacks are one unknown token, whose share is estimated from the
-words seen once (Good and Turing). A unigram model with add-0.1 smoothing gives a
-base score beside it. The table of words grows with the vocabulary: the most
-frequent ones, up to ``HEAD_WORDS``, are sent to every task, and the others are
-joined.
+The tree is sent to every task. The count that a context needs rises more slowly than the
+training positions do (``least_count``), so a larger corpus has a larger tree. Counts cover
+all training texts.
+
+The texts' tokens are words and one end. A token is drawn letter by letter with the
+probability ``SPELLED``, which multiplies the tree's predictions over its bytes, and else by
+its frequency in training. So a word that training lacks costs its spelling. A unigram model with add-0.1 smoothing gives a base score beside it. The
+table of words grows with the vocabulary: the most frequent ones, up to ``HEAD_WORDS``,
+are sent to every task, and the others are joined.
 """
 
 from __future__ import annotations
@@ -32,9 +30,9 @@ from affinity.llm.textbytes import FOLDED, SEPARATORS, distinct, flat, hash_span
 from affinity.operators.scale import checkpoint
 
 DEPTH = 6
-LEAST_SHARE = 4e-7
 DIVERGENCE = 3.0
-DISCOUNT = 0.5
+DISCOUNT = 0.75
+SPELLED = 0.7
 HEAD_WORDS = 1 << 18
 END = 0x0A  # no word holds it
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -137,11 +135,17 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
+def least_count(positions: int) -> int:
+    """How often a context must occur: twice in a small corpus, 110 times in one of half a
+    gigabyte, 2,400 times in one of 30."""
+    return max(2, int(3.6e-5 * positions**0.75))
+
+
 def grow_tree(counts: DataFrame) -> list[tuple[np.ndarray, ...]]:
     """The tree's levels from the corpus counts."""
     deepest = counts.where(F.col("kind") == _GRAM).select(F.col("key").alias("gram"), "n")
     total = deepest.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    least = max(2.0, LEAST_SHARE * total)
+    least = least_count(total)
     found, level = None, deepest
     for depth in range(DEPTH, -1, -1):
         common = F.when(F.col("n") >= (least if depth else 0), F.struct(F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n"))
@@ -185,22 +189,26 @@ def grow_tree(counts: DataFrame) -> list[tuple[np.ndarray, ...]]:
     return out
 
 
+def sum10(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The log10 of the sum of two probabilities that are given as log10."""
+    return np.maximum(a, b) + np.log10(1 + 10 ** -np.abs(a - b))
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score every whole text with models learnt from the rows where ``training`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (unigram, add 0.1) and score (the model's log10 probability). A null
     or empty text is its end alone. Repeated rows get a row each; other columns are
-    not read. Without training texts every token is unknown."""
+    not read. Without training texts every byte is equally likely."""
     counts = checkpoint(corpus_counts(docs.where(training)))
     n_training = docs.where(training).count()
     words = counts.where(F.col("kind") == _WORD)
-    n_words, n_distinct, n_once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first()
+    n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, vocabulary = n_words + n_training, n_distinct + (n_training > 0)
-    unknown = (n_once + 1) / (total + 1)
     add = total + 0.1 * (vocabulary + 1)
     base_of = lambda n: np.log10((n + 0.1) / add)
-    share_of = lambda n: n * ((1 - unknown) / max(total, 1))
+    share_of = lambda n: np.log10(n * (1 - SPELLED) / max(total, 1))
 
     # Frequent words: above the smallest power of two that few enough words exceed.
     sizes = {r[0]: r[1] for r in words.groupBy(F.floor(F.log2("n")).cast("int")).count().collect()}
@@ -220,17 +228,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             data, offsets = flat(batch.column("text"))
             starts, ends, sizes = spans(data, offsets)
             codes, symbols = grams(data, offsets, starts, ends, sizes)
-            spelled = 10 ** totals(tree.log10(codes), symbols)
+            spelled = totals(tree.log10(codes), symbols) + np.log10(SPELLED)
             closing = np.cumsum(sizes) + np.arange(len(sizes))
-            ended = np.log10((spelled[closing] + share_of(n_training)) / 2) if n_training else np.full(len(sizes), np.log10(unknown / 2))
+            ended = sum10(spelled[closing], share_of(n_training)) if n_training else spelled[closing]
             spelled = np.delete(spelled, closing)
             keys = hash_spans(data, starts, ends, FOLDED)
             at, there = _find(head, keys)
             known = totals(there, sizes)
             chosen = at[there]
             sums = []
-            for value in (base[chosen], np.log10((share[chosen] + spelled[there]) / 2)):
-                part = np.zeros(len(keys))
+            # Words that are joined later count as unseen until then.
+            for value, unseen in ((base[chosen], 0), (sum10(spelled[there], share[chosen]), spelled)):
+                part = np.zeros(len(keys)) + unseen
                 part[there] = value
                 sums.append(totals(part, sizes))
             others = pa.StructArray.from_arrays([pa.array(keys[~there].view(np.int64)), pa.array(spelled[~there])], ["key", "spelled"])
@@ -240,9 +249,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, words long, known long, base double, score double, others array<struct<key: long, spelled: double>>")
     scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
+    ahead = F.log10(F.col("n") * ((1 - SPELLED) / max(total, 1))) - F.col("spelled")
     rare = scored.select("row", F.inline("others")).join(words.select("key", "n"), "key").groupBy("row").agg(
         F.sum(F.log10((F.col("n") + 0.1) / add)).alias("rare_base"),
-        F.sum(F.log10((F.col("n") * ((1 - unknown) / max(total, 1)) + F.col("spelled")) / 2)).alias("rare_score"),
+        # log10(1 + 10 ** ahead), without passing the range of doubles.
+        F.sum(F.greatest(ahead, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(ahead)))).alias("rare_score"),
         F.count(F.lit(1)).alias("rare_known"),
     )
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
@@ -251,5 +262,5 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         "doc_id", (F.col("words") + 1).alias("n_tokens"), (F.col("known") + zero("rare_known") + int(n_training > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + zero("rare_base") + n_unknown * float(base_of(0)) + float(base_of(n_training))).alias("base_score"),
-        (F.col("score") + zero("rare_score") + n_unknown * float(np.log10(unknown / 2))).alias("score"),
+        (F.col("score") + zero("rare_score")).alias("score"),
     )

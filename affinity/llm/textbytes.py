@@ -8,8 +8,9 @@ found with whole-array operations. Memory follows the size of a batch, which
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,8 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one row."""
+    """Cut batches so that each holds at most ``limit`` bytes of text, or one row.
+    After the last one the worker, which lives on, gives unused memory back."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
@@ -63,6 +65,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2
             stop = max(start + 1, int(np.searchsorted(total, total[start] + limit, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return what Arrow and the C library hold without using it to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,28 +91,36 @@ def spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SEPARATORS
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(n, _BASE, np.uint64)
-    down = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    up = np.full(_CHUNK, _BASE, np.uint64)
+    down = np.full(_CHUNK, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = EXACT) -> np.ndarray:
     """A 64-bit hash of each span (sorted, not overlapping) from prefix sums of
-    a polynomial over its bytes."""
+    a polynomial over its bytes. Long spans are summed in pieces."""
     out = np.empty(len(starts), np.uint64)
+    up, down = _powers()
     i = 0
     while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + _CHUNK, "right")))
-        low, high = int(starts[i]), int(ends[j - 1])
-        size = _CHUNK if high - low <= _CHUNK else 1 << (high - low).bit_length()
-        up, down = _powers(size)
+        low = int(starts[i])
+        j = int(np.searchsorted(ends, low + _CHUNK, "right"))
+        if j <= i:
+            total, size = 0, int(ends[i]) - low
+            for at in range(0, size, _CHUNK):
+                part = np.take(table, data[low + at : low + min(at + _CHUNK, size)])
+                total += int((part * up[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at, 1 << 64)
+            out[i] = (total + size) % (1 << 64)
+            i += 1
+            continue
+        high = int(ends[j - 1])
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(np.take(table, data[low:high]) * up[: high - low], out=sums[1:])
         a, b = starts[i:j] - low, ends[i:j] - low
-        out[i:j] = (sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64)
+        out[i:j] = (sums[b] - sums[a]) * down[np.minimum(a, _CHUNK - 1)] + (b - a).astype(np.uint64)
         i = j
     return mix(out)
 

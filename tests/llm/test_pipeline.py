@@ -25,3 +25,12 @@ def test_rows_count_without_a_doc_id_of_their_own(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([texts[0], texts[2], texts[3]], key=str)
     assert sorted(r.text for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()) == sorted(masked)
     assert sorted(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == sorted(t for _, t in texts)
+
+
+def test_columns_with_any_name_survive_every_stage(spark):
+    names = ["_row", "row", "_spans", "_passes", "_lettered", "_lang", "_score", "doc.id", "column0"]
+    docs = spark.createDataFrame([(i, f"river and stone number {i} " * 9, "en", "a", *names) for i in range(12)], ["doc_id", "text", "lang", "source", *names])
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.drop_near_copies, corpus_pipeline.mask_secrets, corpus_pipeline.mix_sources):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert {tuple(r)[4:] for r in got.collect()} == {tuple(names)}
