@@ -8,14 +8,17 @@ writes the site's file formats:
 * ``rating-table RATINGS OUT [CURRENT]``    current-rating table, merged into CURRENT
 * ``itemsets CASE VISITS SUPPORT OUT``     itemset report (CASE 1: users, 2: items)
 * ``similar-items RATINGS OUT``            item_a,item_b,similarity lines
-* ``similar-items-cosine RATINGS OUT [TRUTH]``  the same by cosine; with a file of true pairs, prints precision and recall
+* ``similar-items-cosine RATINGS OUT [TRUTH]``  the same by cosine; with a file of true pairs, prints how many it found, precision and recall
 * ``user-based RATINGS HOLDOUT OUT``       user_id,item_id,prediction lines
 * ``item-based RATINGS HOLDOUT PAIRS OUT`` the same, partners from a pairs file
 * ``als RATINGS HOLDOUT OUT``              the same, by matrix factorisation
+* ``recommend RATINGS OUT``                user_id,rank,item_id,score lines, ten new items per user
 * ``betweenness RATINGS PREFIX``           (src,dst,score) lines
 * ``communities RATINGS PREFIX``           [a,b,c] lines per community
 
 * ``trending SOURCE OUT CHECKPOINT [WORD ...]``  top tags of posts with a WORD, as a stream
+* ``live-trending SOURCE OUT CHECKPOINT [WORD ...]``  the same by arrival time, each list once, when it is due
+* ``id-summaries SOURCE OUT CHECKPOINT [FORMAT]``  sketches of the users per two seconds, for any longer period
 * ``archive SOURCE OUT CHECKPOINT``        every post once, as a stream
 * ``post-length SOURCE OUT CHECKPOINT [LATENESS]``  sliding mean post length, as a stream; posts later than, say, "10 minutes" are dropped
 * ``distinct-ids SOURCE OUT CHECKPOINT [FORMAT [METHOD]]``  users per window, as a stream
@@ -112,6 +115,7 @@ def similar_items_cosine(spark: SparkSession, ratings_path: str, output: str, tr
     if truth_path:
         truth = files.read_pairs(spark, truth_path, scored=False).select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))
         score = sim.pair_metrics(found, truth).first()
+        print(f"true positives: {score.tp}\nfalse positives: {score.fp}\nfalse negatives: {score.fn}")
         print(f"precision: {score.precision}\nrecall: {score.recall}")
     return found
 
@@ -155,6 +159,14 @@ def als(spark: SparkSession, ratings_path: str, holdout_path: str, output: str)
     return _report(cf.rescale(cf.predict_als(train, targets)), output)
 
 
+def recommend(spark: SparkSession, ratings_path: str, output: str) -> DataFrame:
+    """Ten unrated items for every user, by predicted rating, as headerless lines."""
+    checkpoint_dir(spark)
+    found = stored(cf.recommend_items(relational.current_ratings(files.read_ratings(spark, ratings_path))))
+    files.write_triples(found, ["user_id", "rank", "item_id", "score"], output)
+    return found
+
+
 # ---------------------------------------------------------------- graph
 
 
@@ -180,6 +192,14 @@ def trending(spark: SparkSession, source: str, output: str, checkpoint: str, *ke
     streams.top_hashtags_job(spark, source, output, checkpoint, keywords).awaitTermination()
 
 
+def live_trending(spark: SparkSession, source: str, output: str, checkpoint: str, *keywords: str) -> None:
+    streams.complete_top_hashtags_job(spark, source, output, checkpoint, keywords).awaitTermination()
+
+
+def id_summaries(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "text") -> None:
+    streams.id_summaries_job(spark, source, output, checkpoint, fmt).awaitTermination()
+
+
 def post_length(spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str | None = None) -> None:
     if lateness:
         streams.sliding_post_length_watermarked_job(spark, source, output, checkpoint, lateness).awaitTermination()
@@ -197,6 +217,9 @@ def distinct_ids(spark: SparkSession, source: str, output: str, checkpoint: str,
 
 JOBS = {
     "trending": trending,
+    "live-trending": live_trending,
+    "id-summaries": id_summaries,
+    "recommend": recommend,
     "archive": archive,
     "post-length": post_length,
     "distinct-ids": distinct_ids,

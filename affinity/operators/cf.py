@@ -13,12 +13,13 @@ pairs their targets need, derived from the targets first.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.relational import item_stats, leave_one_out_means, user_stats
 from affinity.operators.scale import checkpoint, global_rank, hot_keys, split_hot_join
+from affinity.operators.topk import top_products
 
 TIE_DIGITS = 9
 
@@ -243,17 +244,11 @@ def predict_item_based_compat(train: DataFrame, targets: DataFrame, pairs: DataF
 # ---------------------------------------------------------------- ALS
 
 
-def predict_als(
-    train: DataFrame,
-    targets: DataFrame,
-    rank: int = 3,
-    iterations: int = 10,
-    reg: float = 0.5,
-    seed: int = 1,
-    checkpoint_interval: int = 5,
-) -> DataFrame:
-    """Explicit-feedback ALS on dense 32-bit indices; targets whose user or
-    item has no training rows are dropped. ``raw`` is the model's score."""
+def fit_factors(
+    train: DataFrame, rank: int = 3, iterations: int = 10, reg: float = 0.5, seed: int = 1, checkpoint_interval: int = 5
+) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """Explicit-feedback ALS on dense 32-bit indices, with the tables that map user_id to
+    uidx and item_id to iidx."""
     users = global_rank(train.select("user_id").distinct(), [F.col("user_id")], "uidx", start=0)
     items = global_rank(train.select("item_id").distinct(), [F.col("item_id")], "iidx", start=0)
     indexed = train.join(users, "user_id").join(items, "item_id").select(
@@ -270,7 +265,13 @@ def predict_als(
         coldStartStrategy="drop",
         checkpointInterval=checkpoint_interval,
     )
-    model = als.fit(indexed)
+    return als.fit(indexed), users, items
+
+
+def predict_als(train: DataFrame, targets: DataFrame, **settings: float) -> DataFrame:
+    """Predict targets with ``fit_factors``; those whose user or item has no
+    training rows are dropped. ``raw`` is the model's score."""
+    model, users, items = fit_factors(train, **settings)
     tgt = targets.join(users, "user_id").join(items, "item_id").select(
         "user_id", "item_id", "rating", F.col("uidx").cast("int"), F.col("iidx").cast("int")
     )
@@ -279,6 +280,17 @@ def predict_als(
     )
 
 
+def recommend_items(train: DataFrame, k: int = 10, **settings: float) -> DataFrame:
+    """The ``k`` items with the highest predicted rating among those that a user has not
+    rated: user_id, rank (from 1), item_id and score. Ties go to the smaller item_id; users
+    with fewer such items get them all."""
+    model, users, items = fit_factors(train, **settings)
+    rated = train.join(users, "user_id").join(items, "item_id").select(F.col("uidx").alias("user"), F.col("iidx").alias("item"))
+    best = top_products(model.userFactors, model.itemFactors, rated, k)
+    named = best.join(users, F.col("user") == F.col("uidx")).join(items, F.col("item") == F.col("iidx"))
+    return named.select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
 def rescale(predictions: DataFrame, top: float = 5.0) -> DataFrame:
     """``top * (raw - min) / (max - min)`` over all rows; NULL when every raw
     score is equal. The two extremes are scalars taken to the driver."""

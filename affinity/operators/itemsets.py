@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.scale import checkpoint, hot_keys, split_hot_join, stored
@@ -217,6 +217,19 @@ def association_rules(found: DataFrame, n_baskets: int, confidence: float) -> Da
     )
 
 
+def recommend_by_rules(rows: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
+    """For each basket up to ``k`` items that it lacks: consequents of the rules whose whole
+    antecedent it holds, by their highest confidence, ties by item. Returns basket_id, rank,
+    item and confidence."""
+    rules = stored(rules.select("antecedent", "consequent", "confidence"))
+    parts = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
+    held = rows.join(parts, "item").groupBy("basket_id", "antecedent").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("antecedent"))
+    offers = held.join(rules, "antecedent").groupBy("basket_id", F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
+    order = Window.partitionBy("basket_id").orderBy(F.desc("confidence"), "item")
+    fresh = offers.join(rows, ["basket_id", "item"], "left_anti").withColumn("rank", F.row_number().over(order))
+    return fresh.where(F.col("rank") <= k).select("basket_id", "rank", "item", "confidence")
+
+
 def order_itemsets(itemsets: DataFrame) -> DataFrame:
     """Order by size, then element by element as strings."""
     return itemsets.orderBy(F.size("items"), "items")

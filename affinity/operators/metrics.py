@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.operators.scale import global_rank, stored
+
 N_BUCKETS = 5
 
 
@@ -56,3 +58,35 @@ def coverage(method: str, predictions: DataFrame, n_targets: int) -> DataFrame:
         F.col("n_scored").cast("long"),
         "rmse",
     )
+
+
+def keep_last_aside(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split current ratings: of each user with two items or more, the pair rated last
+    (ties by greatest item_id) is kept aside. Returns all other rows, and the pairs."""
+    last = current.groupBy("user_id").agg(F.max(F.struct("ts", "item_id")).alias("last"), F.count(F.lit(1)).alias("n"))
+    last = stored(last.where("n > 1").select("user_id", "last.item_id"))
+    return current.join(last, ["user_id", "item_id"], "left_anti"), last
+
+
+def _hits(method: str, last: DataFrame, hits: DataFrame) -> DataFrame:
+    n = last.agg(F.count(F.lit(1)).alias("n_users"))
+    return n.crossJoin(hits.agg(F.count(F.lit(1)).alias("n_hits"))).select(F.lit(method).alias("method"), "n_users", "n_hits")
+
+
+def listed_hits(method: str, lists: DataFrame, last: DataFrame) -> DataFrame:
+    """One row: method, n_users with a pair kept aside, and n_hits whose list holds it."""
+    return _hits(method, last, last.join(lists, ["user_id", "item_id"], "left_semi"))
+
+
+def popular_hits(train: DataFrame, last: DataFrame, k: int) -> DataFrame:
+    """The same for lists of the ``k`` items with the most users that a user has not rated.
+
+    No list is made: an item's place in a user's list is its place among all items less the
+    number of better placed ones that the user has rated."""
+    counts = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    places = stored(global_rank(counts, [F.desc("n"), F.col("item_id")], "place").select("item_id", "place"))
+    wanted = stored(last.join(places, "item_id").select("user_id", F.col("place").alias("wanted")))
+    better = train.select("user_id", "item_id").join(places, "item_id").join(wanted, "user_id").where("place < wanted")
+    better = better.groupBy("user_id").agg(F.count(F.lit(1)).alias("better"))
+    place = F.col("wanted") - F.coalesce("better", F.lit(0))
+    return _hits("popular", last, wanted.join(better, "user_id", "left").where(place <= k))

@@ -7,7 +7,7 @@ not a shuffle of all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions import usable_brand
@@ -210,3 +210,15 @@ def dense_index_both(ratings: DataFrame) -> DataFrame:
     users = dense_index(ratings, "user_id").select(F.lit("user").alias("kind"), "id", "idx")
     items = dense_index(ratings, "item_id").select(F.lit("item").alias("kind"), "id", "idx")
     return users.unionByName(items)
+
+
+def best_rated_by_category(reviews: DataFrame, products: DataFrame, min_ratings: int = 5, k: int = 10) -> DataFrame:
+    """The k best-rated products of every category: category, rank, asin, rating_avg and
+    n_ratings. Products with fewer than ``min_ratings`` ratings are left out; ties go to more
+    ratings, then to the smaller asin. Each side has one row per product before they are
+    joined, so repeated rows do not multiply."""
+    rated = reviews.groupBy("asin").agg(F.avg("overall").alias("rating_avg"), F.count("overall").alias("n_ratings")).where(F.col("n_ratings") >= min_ratings)
+    listed = products.select(F.explode("categories").alias("category"), "asin").where("category IS NOT NULL").distinct()
+    order = Window.partitionBy("category").orderBy(F.desc("rating_avg"), F.desc("n_ratings"), "asin")
+    ranked = listed.join(rated, "asin").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("category", "rank", "asin", "rating_avg", "n_ratings")

@@ -58,10 +58,20 @@ def frequent_itemsets_by_item(
 def visit_association_rules(
     spark: SparkSession, data_dir: str, support: int | None = None, confidence: float = 0.5
 ) -> DataFrame:
-    """Rules "who visited these also visited that" over the visit histories."""
+    """Rules "who visited these also visited that" over the visit histories. The default
+    support is a fiftieth of the baskets, rounded down, and at least 2."""
     rows = visit_rows(spark, data_dir, "user")
-    found = its.frequent_itemsets(rows, _support(rows, support))
-    return its.association_rules(found, its.count_baskets(rows), confidence)
+    n = its.count_baskets(rows)
+    found = its.frequent_itemsets(rows, support if support is not None else max(2, n // 50))
+    return its.association_rules(found, n, confidence)
+
+
+def visit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten new places for every visitor, from what others who visited the same places
+    also visited."""
+    rows = visit_rows(spark, data_dir, "user")
+    found = its.recommend_by_rules(rows, visit_association_rules(spark, data_dir))
+    return found.select(F.col("basket_id").alias("user_id"), "rank", F.col("item").alias("item_id"), "confidence")
 
 
 def frequent_single_items(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
@@ -86,18 +96,15 @@ def candidate_pair_support(spark: SparkSession, data_dir: str, support: int | No
 
 
 def son_local_candidates(
-    spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = 4
+    spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = 2
 ) -> DataFrame:
     """SON pass 1 over visit baskets: each itemset locally frequent in some
-    chunk, with the number of chunks where it is. The default support is 2% of
-    the baskets but at least three for each chunk; below that nearly every
-    subset of a basket is locally frequent."""
+    chunk. The default support is a fiftieth of the baskets, rounded down, but at
+    least three for each chunk; below that nearly every subset of a basket is
+    locally frequent."""
     rows = visit_rows(spark, data_dir, "user")
-    s = support if support is not None else max(3 * chunks, _support(rows, None))
-    local = its.son_candidates(rows, s, chunks)
-    return local.groupBy("items").agg(F.count(F.lit(1)).alias("n_chunks")).select(
-        "items", F.size("items").cast("int").alias("size"), F.col("n_chunks").cast("long")
-    )
+    s = support if support is not None else max(3 * chunks, its.count_baskets(rows) // 50)
+    return its.son_candidates(rows, s, chunks).select("items", F.size("items").cast("int").alias("size")).distinct()
 
 
 def brand_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from affinity.operators import cf, metrics
 from affinity.operators import similarity as sim
+from affinity.operators.relational import current_ratings
 from affinity.plans.ratings import load_split
 from affinity.sources.tables import load_table
 
@@ -111,3 +112,18 @@ def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten unrated items with the highest predicted rating for every user."""
+    return cf.recommend_items(current_ratings(load_table(spark, data_dir, "ratings")), k)
+
+
+def recommendation_hit_rates(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How often the ``k`` items recommended to a user hold the one they rated next, for the
+    factorisation and for the most popular items."""
+    rest, last = metrics.keep_last_aside(current_ratings(load_table(spark, data_dir, "ratings")))
+    hits = metrics.popular_hits(rest, last, k).unionByName(
+        metrics.listed_hits("factorisation", cf.recommend_items(rest.select("user_id", "item_id", "rating"), k), last)
+    )
+    return hits.select("method", "n_users", "n_hits", F.try_divide("n_hits", "n_users").alias("hit_rate"))

@@ -36,3 +36,8 @@ def reviews_with_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.join_metadata(
         load_table(spark, data_dir, "reviews"), load_table(spark, data_dir, "products")
     )
+
+
+def category_best_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated products of every category."""
+    return rel.best_rated_by_category(load_table(spark, data_dir, "reviews"), load_table(spark, data_dir, "products"))

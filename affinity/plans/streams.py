@@ -80,3 +80,18 @@ def distinct_ids_fm(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_ids_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 2 s window, a HyperLogLog++ distinct count."""
     return tf.distinct_estimate(ids(spark, data_dir))
+
+
+def distinct_ids_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per minute, ten minutes and hour, from two-second summaries."""
+    return tf.distinct_by_period(tf.id_summaries(ids(spark, data_dir)))
+
+
+def live_trending_hashtags(spark: SparkSession, data_dir: str, keywords: Sequence[str] = ()) -> DataFrame:
+    """Top five tags of the last two minutes, every two seconds, by arrival time."""
+    return tf.live_top_hashtags(tf.keyword_filter(posts(spark, data_dir), keywords))
+
+
+def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tags of each day whose use rose most above their usual level."""
+    return tf.rising_hashtags(posts(spark, data_dir))

@@ -6,12 +6,17 @@ malformed CSV lines fail the job (``FAILFAST``) instead of turning into NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinity.sources.tables import HOLDOUT, PRODUCTS, RATINGS, REVIEWS
 
+#: How whole and decimal numbers are written in files.
+NUMBERS = {"long": r"\A[+-]?[0-9]+\z", "double": r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"}
+
 PAIRS = T.StructType(
     [T.StructField("item_a", T.LongType()), T.StructField("item_b", T.LongType())]
 )
@@ -35,15 +40,15 @@ def read_ratings(spark: SparkSession, path: str, has_timestamp: bool = True) ->
     """Rating CSV with a header line per file, whatever it says. Fields are read
     by position: ``user_id,item_id,rating,ts`` or, for held-out ratings, the
     first three only. A line with another field count or a value of another
-    type fails the read, also when only some columns are used."""
+    type fails the read, also when only some columns are used: a filter over all
+    fields, which no optimizer drops, checks them."""
     schema = RATINGS if has_timestamp else HOLDOUT
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("columnPruning", False)
-        .csv(path)
-    )
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    lines = spark.read.schema(text).option("header", True).option("mode", "FAILFAST").option("columnPruning", False).csv(path)
+    good = [F.coalesce(F.regexp_like(f.name, F.lit(NUMBERS[f.dataType.typeName()])) & F.col(f.name).try_cast(f.dataType).isNotNull(), F.lit(False)) for f in schema]
+    problem = F.concat(F.lit("malformed rating line: "), F.concat_ws(",", *schema.names))
+    checked = lines.where(F.when(reduce(Column.__and__, good), F.lit(True)).otherwise(F.raise_error(problem).cast("boolean")))
+    return checked.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:

@@ -104,3 +104,39 @@ def test_report_format(spark, scratch):
 def test_unknown_case_is_an_error(spark):
     with pytest.raises(ValueError):
         its.basket_rows(spark.createDataFrame([("u", "i")], "user_id string, item_id string"), "basket")
+
+
+def test_visit_rules_round_their_default_support_down(spark, monkeypatch):
+    """149 made-up baskets: a pair that two of them hold is a rule."""
+    rows = spark.range(149).select(F.format_string("u%d", "id").alias("basket_id"), F.explode(F.when(F.col("id") < 2, F.array(F.lit("a"), F.lit("b"))).otherwise(F.array(F.format_string("i%d", "id")))).alias("item"))
+    monkeypatch.setattr(plan, "visit_rows", lambda *a: rows)
+    assert sorted((r.antecedent, r.consequent, r.support) for r in plan.visit_association_rules(spark, "").collect()) == [(["a"], "b", 2), (["b"], "a", 2)]
+
+
+def test_visit_recommendations_equal_trying_every_rule(spark, sf001):
+    baskets = {r.user_id: set(r["items"]) for r in plan.user_baskets(spark, sf001).collect()}
+    rules = [(set(r.antecedent), r.consequent, r.confidence) for r in plan.visit_association_rules(spark, sf001).collect()]
+    want = []
+    for user, items in baskets.items():
+        offers = {}
+        for before, then, confidence in rules:
+            if before <= items and then not in items:
+                offers[then] = max(confidence, offers.get(then, 0))
+        best = sorted(offers.items(), key=lambda x: (-x[1], x[0]))[:10]
+        want += [(user, rank, item, confidence) for rank, (item, confidence) in enumerate(best, 1)]
+    assert rules and sorted(tuple(r) for r in plan.visit_recommendations(spark, sf001).collect()) == sorted(want)
+
+
+def test_local_candidates_of_stated_chunks(spark, sf001):
+    """Single items and pairs, counted chunk by chunk."""
+    from collections import Counter
+    from itertools import combinations
+
+    chunk = {r.user_id: r.c for r in plan.user_baskets(spark, sf001).select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(2)).alias("c")).collect()}
+    baskets = {r.user_id: r["items"] for r in plan.user_baskets(spark, sf001).collect()}
+    support, counts, sizes = max(6, len(baskets) // 50), Counter(), Counter(chunk.values())
+    for user, items in baskets.items():
+        counts.update((chunk[user], s) for k in (1, 2) for s in combinations(items, k))
+    want = {s for (c, s), n in counts.items() if n * len(baskets) >= support * sizes[c]}
+    got = plan.son_local_candidates(spark, sf001).collect()
+    assert got and {tuple(r["items"]) for r in got if r.size < 3} == want and len(got) == len({tuple(r["items"]) for r in got})

@@ -114,3 +114,22 @@ def test_unknown_job_prints_usage():
     with pytest.raises(SystemExit) as stop:
         jobs.main(["no-such-job"])
     assert stop.value.code == 2
+
+
+@pytest.mark.parametrize("line", ["1,2,x,4", "1,2.5,3,4", "1,,3,4", " 1,2,3,4", "1,2,3", "1,2,3,4,5", "1,99999999999999999999,3,4", "1,2,3d,4"])
+def test_a_malformed_field_fails_whatever_is_selected(spark, scratch, line):
+    path = os.path.join(scratch, "bad.csv")
+    with open(path, "w") as fh:
+        fh.write(f"user_id,item_id,rating,ts\n1,2,3.0,4\n{line}\n")
+    for columns in (["user_id"], ["ts"], ["user_id", "item_id", "rating", "ts"]):
+        with pytest.raises(Exception):
+            files.read_ratings(spark, path).select(*columns).collect()
+    with pytest.raises(Exception):
+        files.read_ratings(spark, path).count()
+
+
+def test_recommendation_job_writes_lines(spark, sf0001, scratch):
+    ratings = _csv(spark.read.parquet(os.path.join(sf0001, "ratings.parquet")), os.path.join(scratch, "ratings"))
+    found = jobs.recommend(spark, ratings, os.path.join(scratch, "out"))
+    lines = spark.read.schema("user_id long, rank int, item_id long, score double").csv(os.path.join(scratch, "out"))
+    assert spark_rows(lines) == spark_rows(found) and found.count() > 0

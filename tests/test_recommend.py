@@ -3,10 +3,14 @@ properties of the factorisation and the evaluation."""
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from affinity.operators import cf, metrics
+from affinity.operators import cf, metrics, topk
+from affinity.operators.relational import current_ratings
 from affinity.plans import recommend as plan
 from tests.helpers import assert_matches_sql
 
@@ -126,3 +130,55 @@ def test_comparison_rows(spark, sf001):
     ub = plan.user_based_evaluation(spark, sf001).collect()
     assert rows["user_based"].n_scored == sum(r.n for r in ub)
     assert round(rows["user_based"].rmse, 9) == round(ub[0].rmse, 9)
+
+
+@pytest.mark.parametrize("slice_, block, k", [(1 << 20, 1024, 10), (64, 16, 3), (7, 4, 60)])
+def test_top_products_equal_scoring_everything(spark, monkeypatch, slice_, block, k):
+    """Made-up factors: long and short ones, zeros, equal items, users without any rating."""
+    monkeypatch.setattr(topk, "SLICE", slice_)
+    monkeypatch.setattr(topk, "BLOCK", block)
+    r = np.random.default_rng(3)
+    users, items = (r.normal(size=(n, 3)).astype(np.float32) * r.choice([0, 0.1, 1, 9], (n, 1)).astype(np.float32) for n in (90, 200))
+    items[50:60] = items[10]
+    rated = {(int(u), int(i)) for u, i in zip(r.integers(0, 80, 3000), r.integers(0, 200, 3000))} | {(5, i) for i in range(198)}
+    frame = lambda f: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(f)], "id int, features array<float>").repartition(3)
+    got = topk.top_products(frame(users), frame(items), spark.createDataFrame(sorted(rated), "user long, item long"), k).collect()
+    want = []
+    for u, own in enumerate(users):
+        scores = np.zeros(len(items), np.float32)
+        for a, b in zip(own, items.T):
+            scores += a * b
+        best = sorted((-float(s), i) for i, s in enumerate(scores) if (u, i) not in rated)[:k]
+        want += [(u, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == want
+
+
+def test_recommendations_are_the_best_unrated_items(spark, sf0001):
+    ratings = current_ratings(spark.read.parquet(f"{sf0001}/ratings.parquet"))
+    rated = {(r.user_id, r.item_id) for r in ratings.collect()}
+    model, users, items = cf.fit_factors(ratings)
+    pairs = users.crossJoin(items).select("user_id", "item_id", F.col("uidx").cast("int"), F.col("iidx").cast("int"))
+    scores = {}
+    for r in model.transform(pairs).collect():
+        if (r.user_id, r.item_id) not in rated:
+            scores.setdefault(r.user_id, []).append((-r.prediction, r.item_id))
+    want = sorted((u, rank, i, -s) for u, offers in scores.items() for rank, (s, i) in enumerate(sorted(offers)[:10], 1))
+    got = sorted(map(tuple, plan.user_recommendations(spark, sf0001).collect()))
+    assert [g[:2] for g in got] == [w[:2] for w in want] and np.allclose([g[3] for g in got], [w[3] for w in want], rtol=1e-5)
+    assert not {(g[0], g[2]) for g in got} & rated
+
+
+def test_hit_rates_equal_making_every_list(spark, sf0001):
+    ratings = current_ratings(spark.read.parquet(f"{sf0001}/ratings.parquet")).collect()
+    own = {}
+    for r in ratings:
+        own.setdefault(r.user_id, []).append((r.ts, r.item_id))
+    last = {u: max(pairs)[1] for u, pairs in own.items() if len(pairs) > 1}
+    rest = [(u, i) for u, pairs in own.items() for _, i in pairs if last.get(u) != i]
+    order = [i for i, _ in sorted(Counter(i for _, i in rest).items(), key=lambda x: (-x[1], x[0]))]
+    seen = {}
+    for u, i in rest:
+        seen.setdefault(u, set()).add(i)
+    hits = sum(i in [x for x in order if x not in seen[u]][:10] for u, i in last.items())
+    got = {r.method: (r.n_users, r.n_hits, r.hit_rate) for r in plan.recommendation_hit_rates(spark, sf0001).collect()}
+    assert got["popular"] == (len(last), hits, hits / len(last)) and got["factorisation"][0] == len(last)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import Row
 
@@ -79,3 +81,11 @@ def test_dense_index_is_gapless(spark):
     df = spark.createDataFrame([(x,) for x in [5, 2**62 + 3, 7, 5, -1]], "user_id long")
     got = sorted((r.id, r.idx) for r in rel.dense_index(df, "user_id").collect())
     assert got == [(-1, 0), (5, 1), (7, 2), (2**62 + 3, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_best_rated_by_category_matches_sql(spark, folder):
+    from affinity.plans import reviews
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches_sql(reviews.category_best_rated(spark, folder), "category_best_rated", folder)

@@ -184,3 +184,57 @@ def test_archive_holds_every_post_once(spark, sf0001, scratch):
         jobs.post_archive_job(spark, landing, out, ck, available_now=True).awaitTermination()
     got = jobs.read_updates(spark, out, ["post_id"]).collect()
     assert {r.post_id: tuple(r) for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("name", ["live_trending_hashtags", "rising_hashtags", "distinct_ids_fm_compat"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_tag_lists_match_sql(spark, name, folder):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches_sql(getattr(plan, name)(spark, folder), name, folder)
+
+
+def test_the_smallest_id_has_the_greatest_estimate(spark):
+    feed = spark.createDataFrame([(str(-(2**63)),)], "line string").withColumn("received_at", F.timestamp_seconds(F.lit(4)))
+    assert tuple(tf.distinct_estimate_raw(tf.parse_ids(feed)).first())[1:] == (63, 2**63 - 1)
+
+
+def test_live_lists_appear_once_when_they_are_due(spark, sf0001, scratch):
+    """Deliveries in order of arrival, each followed by a new start of the job."""
+    import shutil
+
+    pieces = _split_posts(spark, os.path.join(sf0001, "posts.parquet"), os.path.join(scratch, "pieces"), 3)
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "live", "ck"))
+    os.makedirs(landing)
+    want = spark_rows(plan.live_trending_hashtags(spark, sf0001))
+    seen = 0
+    for i, piece in enumerate(pieces):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(piece, f), os.path.join(landing, f"{i}-{f}"))
+        for _ in range(2):
+            jobs.complete_top_hashtags_job(spark, landing, out, ck, available_now=True).awaitTermination()
+        got = spark_rows(jobs.read_complete_top_hashtags(spark, out))
+        now = spark.read.parquet(landing).agg(F.max("received_at")).first()[0].replace(tzinfo=None)
+        assert got == [r for r in want if r[0] <= now]
+        assert len(got) > seen
+        seen = len(got)
+
+
+def test_periods_are_answered_from_stored_summaries(spark, sf0001, scratch):
+    """Two deliveries of the feed; the periods are read when it is gone."""
+    feed = spark.read.parquet(os.path.join(sf0001, "id_feed.parquet"))
+    landing, out, ck = (os.path.join(scratch, x) for x in ("feed", "summaries", "ck"))
+    for part in feed.randomSplit([0.5, 0.5], seed=2):
+        part.write.mode("append").parquet(landing)
+        jobs.id_summaries_job(spark, landing, out, ck, "parquet", available_now=True).awaitTermination()
+    exact = {}
+    for r in tf.parse_ids(feed).collect():
+        for minutes in (1, 10, 60):
+            at = int(r.received_at.timestamp()) // (60 * minutes)
+            exact.setdefault((minutes, at), []).append(r.id)
+    for found in (tf.distinct_by_period(jobs.read_updates(spark, out, ["window_start"])), plan.distinct_ids_by_period(spark, sf0001)):
+        rows = found.collect()
+        assert len(rows) == len(exact)
+        for r in rows:
+            ids = exact[r.minutes, int(r.period_start.timestamp()) // (60 * r.minutes)]
+            assert r.n_lines == len(ids) and abs(r.estimate - len(set(ids))) <= max(2, 0.05 * len(set(ids)))
