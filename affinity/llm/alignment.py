@@ -17,6 +17,7 @@ The table of linked ids grows with the vocabularies: its most frequent rows, up
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,11 @@ from affinity.operators.scale import numbered, stored
 STRETCH = 256
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """Each text with a space before it."""
+    return pc.binary_join_element_wise(pa.scalar("", texts.type), texts, pa.scalar(" ", texts.type))
+
+
 class Spelling:
     """The bytes of each token id of a vocabulary."""
 
@@ -62,23 +68,44 @@ class ByteLevel:
         self.spelling = Spelling(words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self.table.encode(pc.binary_join_element_wise(pa.scalar("", texts.type), texts, pa.scalar(" ", texts.type)))
+        return self.table.encode(spaced(texts))
 
 
-class Pieces:
-    """A sentencepiece model, which puts a space before each text by itself."""
+class Pieces(PieceTable):
+    """A sentencepiece model, which puts a space before each text by itself.
 
-    def __init__(self, model: bytes):
+    Words are looked up with the spaces before them. That gives the ids of the whole text if
+    no piece of the vocabulary goes on after a word's end; other models read whole texts."""
+
+    def __init__(self, model: bytes, limit: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
-        self.model = SentencePieceProcessor(model_proto=model)
-        ids = range(self.model.get_piece_size())
-        piece = lambda i: self.model.id_to_piece(i)
-        self.spelling = Spelling([bytes([int(piece(i)[3:-1], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode() for i in ids])
+        self.model, self.limit = SentencePieceProcessor(model_proto=model), limit
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.by_word = not any("▁" in name.lstrip("▁") for name in names)
+        self.spelling = Spelling([bytes([int(name[3:-1], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)])
+        self.tokenizer = self
+        self._clear()
+
+    def encode_batch(self, words: list[str], add_special_tokens: bool) -> list[SimpleNamespace]:
+        found = self.model.encode([word.removeprefix(" ") for word in words], num_threads=1)
+        return [SimpleNamespace(ids=ids if word != " " else [self.model.piece_to_id("▁")]) for word, ids in zip(words, found)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(ids, np.int32) for ids in self.model.encode(texts.to_pylist(), num_threads=1)]
-        return np.concatenate(found) if found else np.zeros(0, np.int32), np.array([len(ids) for ids in found], np.int64)
+        if not self.by_word or pc.any(pc.match_substring(texts, "▁")).as_py():  # a space to the model
+            found = [np.array(ids, np.int32) for ids in self.model.encode(texts.to_pylist(), num_threads=1)]
+            return np.concatenate(found) if found else np.zeros(0, np.int32), np.array([len(ids) for ids in found], np.int64)
+        data, offsets = flat(spaced(texts))
+        if len(data) == len(texts):  # nothing but the spaces
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        space = data == 0x20
+        first = space & ~np.concatenate(([False], space[:-1]))
+        first[offsets[:-1]] = True
+        starts = np.flatnonzero(first)
+        row = self.find(data, starts, np.append(starts[1:], len(data)))
+        counts = self.counts[row]
+        ids = self.ids[np.repeat(self.first[row], counts) + positions(counts)]
+        return ids, totals(counts, np.diff(np.searchsorted(starts, offsets)))
 
 
 def lockstep(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -127,7 +154,7 @@ def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cut
 
 def align_batch(texts: pa.Array, first: ByteLevel, second: Pieces) -> dict[str, pa.Array]:
     """Groups and distinct linked ids of each text, with their numbers."""
-    data, offsets = flat(pc.binary_join_element_wise(pa.scalar("", texts.type), pc.fill_null(texts, ""), pa.scalar(" ", texts.type)))
+    data, offsets = flat(spaced(pc.fill_null(texts, "")))
     size = np.diff(offsets)
     sides, right = [], size > 1
     for tokenizer in (first, second):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from affinity.llm.alignment import align_tokens
+from affinity.llm.alignment import Pieces, align_tokens
 from tests.llm.sample import frame, rows
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -92,5 +92,22 @@ def test_equals_one_pair_at_a_time(spark, plain, most_sent):
     assert sorted(map(tuple, short)) == sorted(w[:7] + w[8:] for w in want)
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts():
+    import random
+
+    import pyarrow as pa
+
+    r = random.Random(6)
+    parts = ["the", "river", " ", "  ", "\n", "\t", "é", "中文", "😀", ".", "'s", "12", "▁", "<s>", "ing", "　"]
+    texts = ["".join(r.choices(parts, k=r.randrange(30))) for _ in range(3000)] + ["x" * 5000, " " * 300]
+    with open(PIECES, "rb") as f:
+        model = Pieces(f.read(), limit=500)
+    for low in range(0, len(texts), 300):
+        part = texts[low : low + 300]
+        ids, counts = model.encode(pa.array(part))
+        want = model.model.encode(part)
+        assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 def test_no_rows(spark):
     assert align_tokens(frame(spark, []), BPE, PIECES).collect() == []
