@@ -51,7 +51,7 @@ WORDS = 8
 #: Pages that must share a run: any, and in declared articles, where half of the host's must too.
 PAGES, ARTICLES = 2, 10
 #: Pages in one suffix array, about.
-PART = 4096
+PART = 512
 
 
 #: A comment or declaration, or a tag: its slash, name and attributes.
