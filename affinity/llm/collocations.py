@@ -33,8 +33,9 @@ BREAKS = STOPS.copy()
 BREAKS[[0x20, 0x09]] = True
 
 #: Ranks on a tile's side, tiles on a side of the dense corner, and the cells per pair that a dense tile may have.
-SIDE, CORNER, CELLS = 1024, 32, 4
-_BUFFER = 4_000_000
+SIDE, CORNER, CELLS = 512, 64, 4
+#: Places of streams in one batch, and pairs that are counted together.
+_PLACES, _BUFFER = 1 << 19, 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -68,7 +69,7 @@ def words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", 4 << 20):
+    for batch in small_batches(batches, "text"):
         data, starts, ends, counts, keys = words(batch)
         order = np.argsort(keys)
         first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
@@ -107,7 +108,7 @@ def encode(source: DataFrame, table: DataFrame, length: int, most_sent: int) ->
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = head.value
-        for batch in small_batches(batches, "text", 4 << 20) if length == 1 else batches:
+        for batch in small_batches(batches, "text") if length == 1 else small_batches(batches, "ids", _PLACES):
             if length == 1:
                 data, starts, _, counts, codes = words(batch)
                 # A gap closes each text, and follows a word behind which punctuation stands.
@@ -167,7 +168,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, most_s
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
-            for batch in batches:
+            for batch in small_batches(batches, "ids", _PLACES):
                 ids, grams, _ = _flat_lists(batch)
                 pairs = next_pairs(ids, grams, length - 1)
                 held.append(pairs[pairs != 0])

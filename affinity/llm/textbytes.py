@@ -55,10 +55,11 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one row.
+    """Cut batches so that each holds at most ``limit`` bytes of text (or items of lists), or one row.
     After the last one the worker, which lives on, gives unused memory back."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
         start = 0
         while start < len(sizes):
