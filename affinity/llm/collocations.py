@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ BREAKS[[0x20, 0x09]] = True
 #: Ranks on a tile's side, tiles on a side of the dense corner, and the cells per pair that a dense tile may have.
 SIDE, CORNER, CELLS = 512, 64, 4
 #: Places of streams in one batch, and pairs that are counted together.
-_PLACES, _BUFFER = 1 << 19, 1 << 20
+_PLACES, _BUFFER = 1 << 18, 1 << 19
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -64,7 +65,7 @@ def words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     data, offsets = flat(batch.column("text"))
     starts, ends, counts = spans(data, offsets, BREAKS)
     name, edges = flat(batch.column("lang"))
-    langs = hash_spans(name, edges[:-1], edges[1:]) if len(name) else np.zeros(len(counts), np.uint64)
+    langs = mix(~hash_spans(name, edges[:-1], edges[1:])) if len(name) else np.zeros(len(counts), np.uint64)
     return data, starts, ends, counts, mix(hash_spans(data, starts, ends, FOLDED) + np.repeat(langs, counts)).view(np.int64)
 
 
@@ -81,9 +82,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("lang").take(pa.array(owner)), text.cast(pa.string()), pa.array(keys[one]), pa.array(n)], ["lang", "word", "code", "n"])
 
 
-def _flat_lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, grams = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("ids", "grams"))
-    return ids, grams, np.diff(batch.column("ids").offsets.to_numpy()).astype(np.int64)
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Streams of ranks as binary values of 32-bit integers, which the JVM hands on as they are."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(values.astype(np.int32))])
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and grams of all streams, end to end, and the length of each."""
+    found = []
+    for name in ("ids", "grams"):
+        column = batch.column(name)
+        _, offsets, data = column.buffers()
+        at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+        found.append(np.frombuffer(data, np.uint8)[at[0] : at[-1]].view(np.int32).astype(np.int64) if data else np.zeros(0, np.int64))
+    return *found, np.diff(at).astype(np.int64) // 4
 
 
 def next_pairs(ids: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
@@ -108,7 +120,7 @@ def encode(source: DataFrame, table: DataFrame, length: int, most_sent: int) ->
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = head.value
-        for batch in small_batches(batches, "text") if length == 1 else small_batches(batches, "ids", _PLACES):
+        for batch in small_batches(batches, "text") if length == 1 else small_batches(batches, "ids", 4 * _PLACES):
             if length == 1:
                 data, starts, _, counts, codes = words(batch)
                 # A gap closes each text, and follows a word behind which punctuation stands.
@@ -122,7 +134,7 @@ def encode(source: DataFrame, table: DataFrame, length: int, most_sent: int) ->
                 codes, size = spread, counts + np.bincount(owner[gap], minlength=len(counts))
                 ids = None
             else:
-                ids, grams, size = _flat_lists(batch)
+                ids, grams, size = _unpacked(batch)
                 codes = next_pairs(ids, grams, length - 1)
             at = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
             there = (known[at] == codes) & (codes != 0) if len(known) else np.zeros(len(codes), bool)
@@ -141,18 +153,27 @@ def encode(source: DataFrame, table: DataFrame, length: int, most_sent: int) ->
             rest_row = row[kept][rest_at]
             rest = pa.StructArray.from_arrays([pa.array((rest_at - edges[rest_row]).astype(np.int32)), pa.array(codes[kept][rest_at])], ["at", "code"])
             rest_edges = np.concatenate(([0], np.cumsum(np.bincount(rest_row, minlength=len(size))))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(np.where(used, x, 0)[kept].astype(np.int32))) for x in (ids, grams)]
-            yield pa.record_batch([batch.column("row"), *lists, pa.ListArray.from_arrays(pa.array(rest_edges), rest)], ["row", "ids", "grams", "rest"])
+            streams = [_packed(np.where(used, x, 0)[kept], edges) for x in (ids, grams)]
+            yield pa.record_batch([batch.column("row"), *streams, pa.ListArray.from_arrays(pa.array(rest_edges), rest)], ["row", "ids", "grams", "rest"])
 
-    streams = source.mapInArrow(look_up, "row long, ids array<int>, grams array<int>, rest array<struct<at: int, code: long>>").where(F.size("ids") > 0)
+    streams = source.mapInArrow(look_up, "row long, ids binary, grams binary, rest array<struct<at: int, code: long>>").where(F.length("ids") > 0)
     if not more:
         return stored(streams.drop("rest"))
     streams = stored(streams)
     late = streams.select("row", F.inline("rest")).join(table.where(F.col("rank") > most_sent).select("code", "rank"), "code")
-    late = late.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("at", F.col("rank").cast("int")))).alias("late"))
-    filled = lambda c: F.transform(c, lambda x, i: F.coalesce(F.col("late")[i], x))
-    joined = streams.join(late, "row", "left").withColumn("grams", filled("grams"))
-    return stored(joined.select("row", F.col("grams").alias("ids") if length == 1 else F.col("ids"), "grams"))
+    late = late.groupBy("row").agg(F.collect_list(F.struct("at", F.col("rank").cast("int").alias("rank"))).alias("late"))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "ids", 4 * _PLACES):
+            ids, grams, size = _unpacked(batch)
+            found = batch.column("late")
+            row = np.repeat(np.cumsum(size) - size, pc.fill_null(pc.list_value_length(found), 0).to_numpy())
+            at, rank = (pc.struct_field(found.flatten(), name).to_numpy() for name in ("at", "rank"))
+            grams[row + at] = rank
+            edges = np.concatenate(([0], np.cumsum(size)))
+            yield pa.record_batch([batch.column("row"), _packed(grams if length == 1 else ids, edges), _packed(grams, edges)], ["row", "ids", "grams"])
+
+    return stored(streams.drop("rest").join(late, "row", "left").mapInArrow(fill, "row long, ids binary, grams binary"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, most_sent: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
@@ -168,8 +189,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, most_s
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
-            for batch in small_batches(batches, "ids", _PLACES):
-                ids, grams, _ = _flat_lists(batch)
+            for batch in small_batches(batches, "ids", 4 * _PLACES):
+                ids, grams, _ = _unpacked(batch)
                 pairs = next_pairs(ids, grams, length - 1)
                 held.append(pairs[pairs != 0])
                 size += len(held[-1])

@@ -53,7 +53,7 @@ def sentences(n=400, seed=3):
 
 @pytest.mark.parametrize("most_sent", [1 << 21, 3])
 def test_equals_plain_counting(spark, most_sent):
-    texts = list(sentences()) + [(r[1], r[2]) for r in rows()] + [("a b c d e f g " * 4000, "en")]
+    texts = list(sentences()) + [(r[1], r[2]) for r in rows()] + [("a b c d e f g " * 4000, "en"), ("en fr fr en en " * 50, "fr"), ("fr en und " * 90, "en"), ("en " * 70, "und")]
     data = [(i, t, lang, None, None, "x", "y", "z") for i, (t, lang) in enumerate(texts)]
     got = c.collocations(spark.createDataFrame(data, SCHEMA).repartition(5), least=20, top=60, most_sent=most_sent).collect()
     assert sorted(map(tuple, got)) == plain(texts, 5, 20, 60)
