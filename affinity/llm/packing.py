@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.textbytes import FOLDED, flat, hash_spans, small_batches, spans, totals
-from affinity.llm.tokens import piece_table, read_tokenizer
+from affinity.llm.textbytes import FOLDED, flat, hash_spans, release_memory, small_batches, spans, totals
+from affinity.llm.tokens import forget_tables, piece_table, read_tokenizer
 
 DIMENSIONS, BITS = 4, 12
 
@@ -138,6 +138,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
             yield stream.add(batch.column("doc_id"), np.insert(ids, np.cumsum(counts), end_id), counts + 1)
         if stream is not None:
             yield stream.close()
+        # The worker lives on, and may next do work that needs no tokenizer.
+        table = None
+        forget_tables()
+        release_memory()
 
     placed = docs.select("doc_id", "text").mapInArrow(_with_position, f"doc_id {kind}, text string, curve long")
     order = [F.col("curve"), F.xxhash64("doc_id")]

@@ -275,6 +275,10 @@ def piece_table(tokenizer_json: str) -> PieceTable:
     return _TABLES[key]
 
 
+def forget_tables() -> None:
+    _TABLES.clear()
+
+
 def read_tokenizer(path: str) -> str:
     """A tokenizer file's JSON text (a megabyte or two), read once by the
     driver; tasks get the text, not the path."""
