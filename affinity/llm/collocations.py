@@ -88,10 +88,14 @@ def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids and grams of all streams, end to end, and the length of each."""
+    """The ids and grams of all streams, end to end, and the length of each. Streams of single
+    words have no grams of their own."""
     found = []
     for name in ("ids", "grams"):
         column = batch.column(name)
+        if name == "grams" and column.null_count:
+            found.append(found[0].copy())
+            break
         _, offsets, data = column.buffers()
         at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
         found.append(np.frombuffer(data, np.uint8)[at[0] : at[-1]].view(np.int32).astype(np.int64) if data else np.zeros(0, np.int64))
@@ -111,7 +115,7 @@ def ranks(table: DataFrame) -> DataFrame:
 
 
 def encode(source: DataFrame, table: DataFrame, length: int, most_sent: int) -> DataFrame:
-    """Streams in which every phrase of ``length`` words has its rank: row, ids (of words) and
+    """Streams in which every phrase of ``length`` words has its rank: ids (of words) and
     grams (of phrases, at their first word); 0 marks gaps and ends each stream. Places that
     no frequent phrase touches are left out."""
     sent = table.where(F.col("rank") <= most_sent).select("code", "rank").sort("code").toArrow()
@@ -153,13 +157,14 @@ def encode(source: DataFrame, table: DataFrame, length: int, most_sent: int) ->
             rest_row = row[kept][rest_at]
             rest = pa.StructArray.from_arrays([pa.array((rest_at - edges[rest_row]).astype(np.int32)), pa.array(codes[kept][rest_at])], ["at", "code"])
             rest_edges = np.concatenate(([0], np.cumsum(np.bincount(rest_row, minlength=len(size))))).astype(np.int32)
-            streams = [_packed(np.where(used, x, 0)[kept], edges) for x in (ids, grams)]
-            yield pa.record_batch([batch.column("row"), *streams, pa.ListArray.from_arrays(pa.array(rest_edges), rest)], ["row", "ids", "grams", "rest"])
+            streams = [_packed(np.where(used, x, 0)[kept], edges) for x in (ids, grams)[: min(length, 2)]]
+            streams += [pa.nulls(len(size), pa.binary())] * (2 - len(streams))
+            yield pa.record_batch([*streams, pa.ListArray.from_arrays(pa.array(rest_edges), rest)], ["ids", "grams", "rest"])
 
-    streams = source.mapInArrow(look_up, "row long, ids binary, grams binary, rest array<struct<at: int, code: long>>").where(F.length("ids") > 0)
+    streams = source.mapInArrow(look_up, "ids binary, grams binary, rest array<struct<at: int, code: long>>").where(F.length("ids") > 0)
     if not more:
         return stored(streams.drop("rest"))
-    streams = stored(streams)
+    streams = numbered(streams, "row")
     late = streams.select("row", F.inline("rest")).join(table.where(F.col("rank") > most_sent).select("code", "rank"), "code")
     late = late.groupBy("row").agg(F.collect_list(F.struct("at", F.col("rank").cast("int").alias("rank"))).alias("late"))
 
@@ -169,18 +174,18 @@ def encode(source: DataFrame, table: DataFrame, length: int, most_sent: int) ->
             found = batch.column("late")
             row = np.repeat(np.cumsum(size) - size, pc.fill_null(pc.list_value_length(found), 0).to_numpy())
             at, rank = (pc.struct_field(found.flatten(), name).to_numpy() for name in ("at", "rank"))
-            grams[row + at] = rank
+            (ids if length == 1 else grams)[row + at] = rank
             edges = np.concatenate(([0], np.cumsum(size)))
-            yield pa.record_batch([batch.column("row"), _packed(grams if length == 1 else ids, edges), _packed(grams, edges)], ["row", "ids", "grams"])
+            yield pa.record_batch([_packed(ids, edges), pa.nulls(len(size), pa.binary()) if length == 1 else _packed(grams, edges)], ["ids", "grams"])
 
-    return stored(streams.drop("rest").join(late, "row", "left").mapInArrow(fill, "row long, ids binary, grams binary"))
+    return stored(streams.drop("rest").join(late, "row", "left").drop("row").mapInArrow(fill, "ids binary, grams binary"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, most_sent: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that a language's texts hold ``least`` times
     or more (lang, words, a), and the number of words of each language (lang, n)."""
-    texts = numbered(docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).where("text IS NOT NULL"), "row")
-    counts = stored(texts.select("text", "lang").mapInArrow(_count_words, "lang string, word string, code long, n long").groupBy("lang", "word", "code").agg(F.sum("n").alias("n")))
+    texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).where("text IS NOT NULL")
+    counts = stored(texts.mapInArrow(_count_words, "lang string, word string, code long, n long").groupBy("lang", "word", "code").agg(F.sum("n").alias("n")))
     table = ranks(counts.where(F.col("n") >= least))
     single = table.select("lang", F.array("word").alias("words"), F.col("n").alias("a"), "rank")
     found, phrases, source = single, single, texts
