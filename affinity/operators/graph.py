@@ -10,14 +10,10 @@
 * ``edge_betweenness`` accumulates Brandes (2001) dependencies level by
   level from the deepest level back to the roots, again as joins.
 * ``connected_components`` contracts the graph in a logarithmic number of rounds.
-* ``modularity_sweep`` scores the component partition after removing the
-  first c ranked edges for every c at once. Removing edges 1..c leaves the
-  edges ranked after c, so each vertex keeps a short frontier of
-  (threshold t, label l) pairs meaning "for every cut c < t the vertex is
-  connected to vertex l", kept Pareto-minimal; the frontier is found by
-  propagating pairs through edges (an edge ranked p carries a pair only for
-  cuts below p) until nothing changes. Every per-cut quantity is then a
-  sum of events over cuts, accumulated with a distributed prefix sum.
+* ``modularity_sweep`` scores the parts after removing the first c ranked edges for
+  every c at once. It puts the edges back in reverse order: at most V - 1 of them, a
+  spanning forest, join two parts, and each edge changes every sum by an amount that
+  the parts at its ends decide. The sums are added up over all cuts at the end.
 
 Loops checkpoint their state in the session's checkpoint folder.
 """
@@ -25,7 +21,9 @@ Loops checkpoint their state in the session's checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +32,8 @@ from affinity.operators import similarity as sim
 from affinity.operators.scale import checkpoint, global_rank, prefix_sums, stored
 
 DEC = "decimal(38,0)"
+# The most edges that one task of the modularity sweep holds at a time.
+EDGES_PER_TASK = 500_000
 
 
 def _square(column: str) -> Column:
@@ -251,166 +251,182 @@ def removal_order(scores: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sweep
 
 
-def _pareto(cands: DataFrame) -> DataFrame:
-    """Per vertex keep the (t, l) pairs no other pair dominates (t' >= t and
-    l' <= l)."""
-    best = cands.groupBy("v", "t").agg(F.min("l").alias("l"))
-    w = Window.partitionBy("v").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        best.withColumn("_prev", F.min("l").over(w))
-        .where(F.col("_prev").isNull() | (F.col("l") < F.col("_prev")))
-        .select("v", "t", "l")
-    )
-
-
-def component_frontier(ranked: DataFrame, verts: DataFrame, m: int) -> DataFrame:
-    """Per vertex the Pareto frontier ``v, t, l``: for every cut c < t the
-    vertex is connected to vertex l once edges ranked 1..c are removed."""
-    adj = directed(ranked.select("src", "dst", F.col("position").alias("p"))).select("u", "v", "p")
-    front = checkpoint(verts.select(F.col("vertex").alias("v"), F.lit(m + 1).cast("long").alias("t"), F.col("vertex").alias("l")))
-    while True:
-        moved = front.join(adj, front.v == adj.u).select(
-            adj.v.alias("v"), F.least(front.t, adj.p).alias("t"), front.l.alias("l")
-        )
-        nxt = checkpoint(_pareto(front.unionByName(moved)))
-        if nxt.join(front, ["v", "t", "l"], "left_anti").isEmpty():
-            return nxt
-        front = nxt
-
-
-def _intervals(front: DataFrame) -> DataFrame:
-    """Frontier pairs as cut intervals: vertex v has label l for cuts
-    lo <= c < hi."""
-    w = Window.partitionBy("v").orderBy(F.desc("t"))
-    return front.select(
-        "v",
-        "l",
-        F.col("t").alias("hi"),
-        F.coalesce(F.lead("t").over(w), F.lit(0)).cast("long").alias("lo"),
-    )
+def _bottlenecks_in_one_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    edges = pd.concat(list(batches)).sort_values("p", ascending=False)
+    codes, _ = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+    a, b = codes[: len(edges)], codes[len(edges) :]
+    n = int(codes.max()) + 1
+    # ``near`` finds a part quickly; ``up`` keeps every vertex below the part that took
+    # it in, which was never the smaller one, so no vertex is deep.
+    near, up, at, size = list(range(n)), np.arange(n), np.zeros(n, "int64"), [1] * n
 
+    def root(v):
+        while near[v] != v:
+            near[v] = v = near[near[v]]
+        return v
 
-def _square_events(per_label: DataFrame) -> DataFrame:
-    """From per-label value changes ``l, c, delta`` to changes of the sum of
-    squared label values, ``c, dsq``."""
-    agg = per_label.groupBy("l", "c").agg(F.sum("delta").alias("delta"))
-    w = Window.partitionBy("l").orderBy("c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = agg.withColumn("_after", F.sum("delta").over(w)).withColumn("_before", F.col("_after") - F.col("delta"))
-    return cum.select("c", (_square("_after") - _square("_before")).alias("dsq"))
+    for u, v, p in zip(a.tolist(), b.tolist(), edges["p"].tolist()):
+        small, large = sorted((root(u), root(v)), key=size.__getitem__)
+        if small != large:
+            near[small] = up[small] = large
+            at[small] = p
+            size[large] += size[small]
+    cut = edges["cut"].to_numpy().copy()
+    while (apart := np.flatnonzero(a != b)).size:
+        u, v = a[apart], b[apart]
+        first = at[u] > at[v]
+        cut[apart] = np.minimum(cut[apart], np.where(first, at[u], at[v]))
+        a[apart], b[apart] = np.where(first, up[u], u), np.where(first, v, up[v])
+    yield pd.DataFrame({"position": edges["p"], "cut": cut})
+
+
+def separating_cuts(ranked: DataFrame, block: int = EDGES_PER_TASK) -> DataFrame:
+    """``position, src, dst, cut``: removing the edges ranked 1..cut is the first cut that
+    parts the two ends of an edge. The edges with ``cut = position`` are the spanning
+    forest of the edges removed last: they alone decide the parts at every cut.
+
+    Boruvka rounds: every part takes its last-removed edge to another part. The way
+    between two vertices breaks at the earliest-removed edge that their own parts took
+    until they met (King, 1997). At most ``block`` remaining edges are left to one task."""
+    never = ranked.select(F.count(F.lit(1)) + 1).first()[0]
+    left = stored(ranked.select(F.col("position").alias("p"), F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(never).cast("long").alias("cut")))
+    found = []
+    while (n_left := left.count()) > block:
+        taken = stored(left.select("p", F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(F.max("p").alias("took")))
+        merging = left.join(taken.select(F.col("took").alias("p")).distinct(), "p")
+        parts = connected_components(merging.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        parts = stored(taken.join(parts, F.col("v") == F.col("vertex")).select("v", "took", "component"))
+        for end in ("a", "b"):
+            left = left.join(parts, F.col(end) == F.col("v")).select(
+                "p", F.col("component").alias(end), F.least("cut", "took").alias("cut"), "b" if end == "a" else "a"
+            )
+        left = stored(left)
+        found.append(left.where(F.col("a") == F.col("b")).select(F.col("p").alias("position"), "cut"))
+        left = left.where(F.col("a") != F.col("b"))
+    if n_left:
+        found.append(left.coalesce(1).mapInPandas(_bottlenecks_in_one_task, "position long, cut long"))
+    if not found:
+        return ranked.select("position", "src", "dst", F.col("position").alias("cut"))
+    return stored(ranked.select("position", "src", "dst").join(reduce(DataFrame.unionByName, found), "position"))
+
+
+def _sums_in_block(edges: pd.DataFrame) -> pd.DataFrame:
+    edges = edges.sort_values("p", ascending=False)
+    into: dict = {}
+    degree = dict(zip(edges["a"], edges["da"])) | dict(zip(edges["b"], edges["db"]))
+    inside = dict(zip(edges["a"], edges["na"])) | dict(zip(edges["b"], edges["nb"]))
 
+    def root(v):
+        into.setdefault(v, v)
+        while into[v] != v:
+            into[v] = v = into[into[v]]
+        return v
 
-def modularity_sweep(edges: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
+    rows = []
+    for p, a, b in zip(edges["p"].tolist(), edges["a"].tolist(), edges["b"].tolist()):
+        a, b = root(a), root(b)
+        if a == b:
+            rows.append((p, degree[a], 0, inside[a], 0))
+        else:
+            rows.append((p, degree[a], degree[b], inside[a], inside[b]))
+            into[b] = a
+            degree[a] += degree[b]
+            inside[a] += inside[b]
+        inside[a] += 1
+    return pd.DataFrame(rows, columns=["p", "da", "db", "na", "nb"])
+
+
+def part_sums(cuts: DataFrame, block: int = EDGES_PER_TASK) -> DataFrame:
+    """``p, da, db, na, nb`` for each edge, put back in reverse order of removal: the
+    degree sums of the parts at its two ends, and the edges already inside them. An edge
+    within one part has zeros for the second.
+
+    Edges are dealt to blocks of neighbouring positions. To know what a block starts
+    from, the positions are halved again and again: the parts that the later-removed half
+    forms are the vertices of the other half. All halves of a level are one graph, in which
+    numbers 2i and 2i+1 keep them apart. Each block is then one bounded task."""
+    m = cuts.count()
+    levels = max(0, (-(-m // block) - 1).bit_length())
+    number = global_rank(degrees(cuts), [F.col("vertex")], "id").select("vertex", "id", "degree")
+    number = stored(number)
+    nodes = number.select("id", F.col("degree").alias("d"), F.lit(0).cast("long").alias("n"))
+    edges = cuts.select(
+        F.col("position").alias("p"), "src", "dst", (F.col("cut") == F.col("position")).alias("forest"),
+        F.floor((F.lit(m) - F.col("position")) / F.lit(block)).cast("int").alias("k"),
+    )
+    for end, name in (("src", "a"), ("dst", "b")):
+        edges = edges.join(number.select(F.col("vertex").alias(end), F.col("id").alias(name)), end).drop(end)
+    for level in reversed(range(levels)):
+        edges = stored(edges.withColumn("low", F.shiftright("k", level).bitwiseAND(F.lit(1))))
+        high = edges.where(F.col("low") == 0)
+        parts = stored(connected_components(high.where("forest").select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+        part = lambda c: F.coalesce("component", c)
+        added = high.select(F.col("a").alias("id"), F.lit(0).cast("long").alias("d"), F.lit(1).cast("long").alias("n"))
+        merged = (
+            nodes.unionByName(added).groupBy("id").agg(F.sum("d").alias("d"), F.sum("n").alias("n"))
+            .join(parts, F.col("id") == F.col("vertex"), "left")
+            .groupBy((part("id") * 2 + 1).alias("id")).agg(F.sum("d").alias("d"), F.sum("n").alias("n"))
+        )
+        for end in ("a", "b"):
+            moved = F.when(F.col("low") == 0, F.col(end) * 2).otherwise(part(end) * 2 + 1)
+            edges = edges.join(parts, F.col(end) == F.col("vertex"), "left").withColumn(end, moved).drop("vertex", "component")
+        edges = stored(edges.drop("low"))
+        used = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        nodes = stored(nodes.withColumn("id", F.col("id") * 2).unionByName(merged).join(used, "id", "left_semi"))
+    for end in ("a", "b"):
+        edges = edges.join(nodes.select(F.col("id").alias(end), F.col("d").alias(f"d{end}"), F.col("n").alias(f"n{end}")), end)
+    return edges.drop("forest").groupBy("k").applyInPandas(_sums_in_block, "p long, da long, db long, na long, nb long")
+
+
+def modularity_sweep(edges: DataFrame, ranked: DataFrame | None = None, block: int = EDGES_PER_TASK) -> DataFrame:
     """Per cut c = 1..m: the removed edge, number of parts, modularity with
     original degrees (``modularity``) and with degrees after removal
     (``modularity_compat``), and their exact integer numerators over
     4m^2 and 8m^2 for comparing cuts."""
-    return sweep_with_frontier(edges, ranked)[0]
-
-
-def sweep_with_frontier(edges: DataFrame, ranked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The modularity sweep and the component frontier it was built from."""
-    spark = edges.sparkSession
     if ranked is None:
         ranked = removal_order(edge_betweenness(edges))
-    ranked = checkpoint(ranked)
-    m = ranked.count()
-    verts = vertices(edges)
-    deg = checkpoint(degrees(edges))
-    front = component_frontier(ranked, verts, m)
-    iv = checkpoint(_intervals(front))
-    inc = directed(ranked.select("src", "dst", F.col("position").alias("p"))).select(
-        F.col("u").alias("v"), "p"
-    )
+    return _sweep(separating_cuts(checkpoint(ranked), block), block)
 
-    zero = F.lit(0).cast("long")
 
-    def ev(df: DataFrame, **cols: Column) -> DataFrame:
-        names = ["d_in", "d_parts", "d_dsq", "d_ksq", "d_sq"]
-        return df.select(
-            F.col("c").cast("long").alias("c"),
-            *[cols.get(n, zero).cast(DEC).alias(n) for n in names],
-        )
+def _sweep(cuts: DataFrame, block: int) -> DataFrame:
+    """Put the edges back one by one, from the last removed: the edge ranked p changes the
+    sums of all cuts below p, so each sum runs from cut m down to 0."""
+    m = cuts.count()
+    names = ["e_in", "n_parts", "sum_d2", "sum_k2", "sum_sq"]
 
-    # Edges inside parts: an edge stays inside until the cut where its two
-    # ends separate, the largest min-threshold over their common labels.
-    fu = front.select(F.col("v").alias("src"), F.col("l"), F.col("t").alias("tu"))
-    fw = front.select(F.col("v").alias("dst"), F.col("l"), F.col("t").alias("tw"))
-    sep = (
-        ranked.select("src", "dst")
-        .join(fu, "src")
-        .join(fw, ["dst", "l"])
-        .groupBy("src", "dst")
-        .agg(F.max(F.least("tu", "tw")).alias("c"))
-    )
-    e_in = ev(sep.where(F.col("c") <= m), d_in=F.lit(-1)).unionByName(
-        ev(spark.range(1).select(F.lit(0).alias("c")), d_in=F.lit(m))
-    )
-    # A vertex heads its own part (label = itself) from its first interval on.
-    parts = ev(iv.where(F.col("l") == F.col("v")).select(F.col("lo").alias("c")), d_parts=F.lit(1))
-    # Sum over parts of squared original degree sums.
-    ivd = iv.join(deg.select(F.col("vertex").alias("v"), "degree"), "v")
-    d_events = ivd.select("l", F.col("lo").alias("c"), F.col("degree").alias("delta")).unionByName(
-        ivd.where(F.col("hi") <= m).select("l", F.col("hi").alias("c"), (-F.col("degree")).alias("delta"))
-    )
-    dsq = ev(_square_events(d_events), d_dsq=F.col("dsq"))
-    # Sum over parts of squared current degree sums: degree at cut c is the
-    # original degree minus incident edges ranked <= c.
-    removed_by = ivd.join(inc, "v").groupBy("v", "l", "lo", "hi", "degree").agg(
-        F.count_if(F.col("p") <= F.col("lo")).alias("gone_lo"),
-        F.count_if(F.col("p") <= F.col("hi") - F.lit(1)).alias("gone_hi"),
-    )
-    k_events = (
-        removed_by.select("l", F.col("lo").alias("c"), (F.col("degree") - F.col("gone_lo")).alias("delta"))
-        .unionByName(
-            removed_by.where(F.col("hi") <= m).select(
-                "l", F.col("hi").alias("c"), (F.col("gone_hi") - F.col("degree")).alias("delta")
-            )
-        )
-        .unionByName(
-            ivd.join(inc, "v")
-            .where((F.col("p") > F.col("lo")) & (F.col("p") < F.col("hi")))
-            .select("l", F.col("p").alias("c"), F.lit(-1).alias("delta"))
-        )
-    )
-    ksq = ev(_square_events(k_events), d_ksq=F.col("dsq"))
-    # Sum of squared current degrees.
-    w = Window.partitionBy("v").orderBy("p")
-    before = inc.join(deg.select(F.col("vertex").alias("v"), "degree"), "v").withColumn(
-        "_x", F.col("degree") - (F.row_number().over(w) - F.lit(1))
-    )
-    sq = ev(before.select(F.col("p").alias("c"), (F.lit(1) - F.lit(2) * F.col("_x")).alias("d")), d_sq=F.col("d"))
-    sq0 = ev(
-        deg.agg(F.sum(_square("degree")).alias("s")).select(F.lit(0).alias("c"), "s"),
-        d_sq=F.col("s"),
-    )
+    def changes(df: DataFrame, cut: Column, **values: Column) -> DataFrame:
+        zero = F.lit(0)
+        return df.select(cut.cast("long").alias("c"), *[values.get(n, zero).cast(DEC).alias(n) for n in names])
 
-    events = e_in.unionByName(parts).unionByName(dsq).unionByName(ksq).unionByName(sq).unionByName(sq0)
-    per_cut = events.groupBy("c").agg(*[F.sum(n).alias(n) for n in ["d_in", "d_parts", "d_dsq", "d_ksq", "d_sq"]])
-    cuts = spark.range(0, m + 1).select(F.col("id").alias("c"))
-    table = cuts.join(per_cut, "c", "left").na.fill(0)
-    table = prefix_sums(
-        table,
-        "c",
-        {"d_in": "e_in", "d_parts": "n_parts", "d_dsq": "sum_d2", "d_ksq": "sum_k2", "d_sq": "sum_sq"},
+    big = lambda c: F.col(c).cast("decimal(19,0)")
+    after = (F.col("na") + F.col("nb") + 1).cast("decimal(19,0)")
+    inside = (after * after).cast(DEC) - _square("na").cast(DEC) - _square("nb").cast(DEC)
+    sums = changes(
+        part_sums(cuts, block), F.col("p") - 1, sum_d2=(big("da") * big("db")).cast(DEC) * F.lit(2), sum_k2=inside * F.lit(4)
+    )
+    whole = changes(
+        degrees(cuts).agg(F.count(F.lit(1)).alias("v"), F.sum(_square("degree")).alias("d2")), F.lit(m), n_parts=F.col("v"), sum_d2=F.col("d2")
     )
+    joined = changes(cuts, F.col("cut") - 1, e_in=F.lit(1), n_parts=F.when(F.col("cut") == F.col("position"), -1).otherwise(0))
+    # The x-th edge put back at a vertex raises its squared degree by 2x - 1.
+    back = Window.partitionBy("u").orderBy(F.desc("position"))
+    ends = directed(cuts.select("src", "dst", "position")).withColumn("x", F.row_number().over(back))
+    squares = changes(ends, F.col("position") - 1, sum_sq=F.col("x") * 2 - 1)
+    per_cut = reduce(DataFrame.unionByName, [sums, whole, joined, squares]).groupBy("c").agg(*[F.sum(n).alias(f"_{n}") for n in names])
+    table = prefix_sums(per_cut.withColumn("_back", F.lit(m) - F.col("c")), "_back", {f"_{n}": n for n in names})
     four_m = F.lit(4 * m).cast(DEC)
     num = four_m * F.col("e_in") - F.col("sum_d2")
     num_compat = four_m * F.col("e_in") - F.col("sum_k2") + F.col("sum_sq")
-    sweep = (
-        table.where(F.col("c") >= 1)
-        .join(ranked.select(F.col("position").alias("c"), F.col("src").alias("removed_src"), F.col("dst").alias("removed_dst")), "c")
-        .select(
-            F.col("c").alias("cut"),
-            "removed_src",
-            "removed_dst",
-            F.col("n_parts").cast("long").alias("n_parts"),
-            (num.cast("double") / F.lit(4.0 * m * m)).alias("modularity"),
-            (num_compat.cast("double") / F.lit(8.0 * m * m)).alias("modularity_compat"),
-            num.alias("numerator"),
-            num_compat.alias("numerator_compat"),
-        )
+    return table.join(cuts.select(F.col("position").alias("c"), F.col("src").alias("removed_src"), F.col("dst").alias("removed_dst")), "c").select(
+        F.col("c").alias("cut"),
+        "removed_src",
+        "removed_dst",
+        F.col("n_parts").cast("long").alias("n_parts"),
+        (num.cast("double") / F.lit(4.0 * m * m)).alias("modularity"),
+        (num_compat.cast("double") / F.lit(8.0 * m * m)).alias("modularity_compat"),
+        num.alias("numerator"),
+        num_compat.alias("numerator_compat"),
     )
-    return sweep, front
 
 
 def modularity(
@@ -464,11 +480,11 @@ def modularity(
     )
 
 
-def parts_at_cut(front: DataFrame, cut: int) -> DataFrame:
-    """``vertex, community`` after removing the edges ranked 1..cut."""
-    return front.where(F.col("t") > cut).groupBy(F.col("v").alias("vertex")).agg(
-        F.min("l").alias("community")
-    )
+def parts_at_cut(cuts: DataFrame, cut: int) -> DataFrame:
+    """``vertex, community`` after removing the edges ranked 1..cut, from the spanning
+    forest among ``separating_cuts``."""
+    kept = cuts.where((F.col("cut") == F.col("position")) & (F.col("position") > cut))
+    return connected_components(kept.select("src", "dst"), vertices(cuts)).withColumnRenamed("component", "community")
 
 
 def best_cut(sweep: DataFrame, compat: bool = False) -> int:
@@ -483,6 +499,5 @@ def communities(edges: DataFrame, compat: bool = False, ranked: DataFrame | None
     """Component partition at the cut of highest modularity."""
     if ranked is None:
         ranked = removal_order(edge_betweenness(edges))
-    sweep, front = sweep_with_frontier(edges, ranked)
-    c = best_cut(checkpoint(sweep), compat)
-    return parts_at_cut(front, c)
+    cuts = separating_cuts(checkpoint(ranked))
+    return parts_at_cut(cuts, best_cut(checkpoint(_sweep(cuts, EDGES_PER_TASK)), compat))

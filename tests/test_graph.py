@@ -4,6 +4,7 @@ modularity modes, and brute-force checks of paths and betweenness."""
 from __future__ import annotations
 
 import os
+import random
 from collections import deque
 
 import pytest
@@ -216,6 +217,25 @@ def test_sweep_and_communities_match_brute_force(spark, sf001):
         assert got == want
 
 
+@pytest.mark.parametrize("block", [9, 10_000])
+def test_sweep_in_blocks_matches_brute_force(spark, block):
+    """A star, a ring, a long path and separate pairs, removed in a shuffled order; small
+    blocks take rounds and halvings, a large one takes neither."""
+    edges = [(0, i) for i in range(1, 12)] + [(i, i + 1) for i in range(1, 11)] + [(1, 11)]
+    edges += [(i, i + 1) for i in range(11, 30)] + [(40, 41), (42, 43)]
+    random.Random(5).shuffle(edges)
+    ranked = spark.createDataFrame([(i + 1, *e) for i, e in enumerate(edges)], "position long, src long, dst long")
+    got = {r.cut: r for r in g.modularity_sweep(ranked.select("src", "dst"), ranked, block).collect()}
+    brute = _brute_sweep(edges, sorted({v for e in edges for v in e}))
+    assert len(got) == len(brute)
+    for c, n_parts, q, qc, _ in brute:
+        assert (got[c].removed_src, got[c].removed_dst, got[c].n_parts) == (*edges[c - 1], n_parts)
+        assert got[c].numerator == q * 4 * len(edges) ** 2
+        assert got[c].numerator_compat == qc * 8 * len(edges) ** 2
+    cuts = g.separating_cuts(ranked, block)
+    assert cuts.where("cut = position").count() == 35 - 3  # vertices less parts
+
+
 def test_empty_graph(spark):
     edges = spark.createDataFrame([], "src long, dst long")
     assert g.shortest_paths(edges).count() == 0
