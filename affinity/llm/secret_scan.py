@@ -26,8 +26,9 @@ LIKELY = {
     "bearer": (r"[bB]earer\x20+([A-Za-z0-9+/_.=-]+)", 1, 20),
     "prefixed": (r"(?:ghp|gho|ghs|xoxb|xoxp|sk|pk|rk)[_-][A-Za-z0-9_-]+", 0, 24),
 }
-#: A value in more sources than this is a copied example.
+#: A value in more sources or more documents than this is a copied example.
 OWNERS = 2
+DOCUMENTS = 10
 
 
 def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -54,7 +55,7 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Co
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, row, and ``certain`` and ``likely`` arrays of spans (start,
     end, kind, value hash). ``likely`` keeps only owner-specific values. Null and
-    empty texts have none. Every input row gets a row."""
+    empty texts have none. Every input row gets a row; other columns are not read."""
     text = F.coalesce("text", F.lit(""))
     gather = lambda kinds: F.concat(*[matches(text, k, *p) for k, p in kinds.items()])
     found = docs.select("doc_id", "source", gather(CERTAIN).alias("certain"), gather(LIKELY).alias("likely"))
@@ -67,13 +68,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def value_owners(found: DataFrame) -> DataFrame:
-    """Per candidate value: the documents and distinct sources that hold it, and
-    whether it is a widely copied example. Copies are counted before they are
-    shuffled by value."""
-    values = found.select("source", F.explode(F.concat("certain", "likely")).alias("span"))
-    held = values.groupBy(F.col("span.value").alias("value"), "source").agg(F.count(F.lit(1)).alias("uses"))
-    owners = held.groupBy("value").agg(F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("sources"))
-    return checkpoint(owners.withColumn("copied", F.col("sources") > OWNERS))
+    """Per candidate value: the number of documents and distinct sources that hold it,
+    and whether it is a widely copied example. A document counts once, however often it
+    repeats a value. Copies are counted before they are shuffled by value."""
+    spans = F.concat("certain", "likely")
+    values = found.select("source", F.explode(F.array_distinct(F.transform(spans, lambda s: s["value"]))).alias("value"))
+    held = values.groupBy("value", "source").agg(F.count(F.lit(1)).alias("documents"))
+    owners = held.groupBy("value").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("sources"))
+    return checkpoint(owners.withColumn("copied", (F.col("sources") > OWNERS) | (F.col("documents") > DOCUMENTS)))
 
 
 def all_spans(found: DataFrame) -> Column:

@@ -68,6 +68,15 @@ def test_certain_spans_and_ownership(spark):
     assert secret_scan.find_secrets(frame(spark, [])).count() == 0
 
 
+def test_copies_within_one_source_are_examples(spark):
+    """One value in eleven documents of a source, one in ten, one often in a single text."""
+    often, rare, once = ("Bearer " + c * 30 for c in "xyz")
+    texts = [often] * 11 + [rare] * 10 + [" ".join([once] * 12)]
+    data = [(i, t, None, "forge", *[None] * 4) for i, t in enumerate(texts)]
+    got = {r.doc_id: len(r.likely) for r in secret_scan.find_secrets(frame(spark, data)).collect()}
+    assert got == {i: 0 if i < 11 else 1 if i < 21 else 12 for i in range(22)}
+
+
 def test_masked_texts(spark):
     data = [(i, t, *[None] * 6) for i, t in enumerate([*TEXTS[:2], None, "", "plain"])]
     got = {r.doc_id: r.text for r in secret_scan.mask_secrets(frame(spark, data)).collect()}
