@@ -98,3 +98,25 @@ def test_element_positions_match_a_plain_sort(spark, sf001):
     want = spark_rows(plain.select("sid", "elem", "pos"))
     got = spark_rows(sim._ranked_elements(mem, bucket_width=7).select("sid", "elem", "pos"))
     assert got == want
+
+
+def test_shared_elements_are_counted_in_small_steps(monkeypatch):
+    import random
+
+    import numpy as np
+
+    monkeypatch.setattr(sim, "COUNTED", 3)
+    rng = random.Random(5)
+    ours, theirs = ([rng.sample(range(30), rng.randrange(12)) for _ in range(20)] for _ in range(2))
+    flat = lambda sets: (np.array([len(s) for s in sets]), np.array([e for s in sets for e in s]))
+    got = [x for found in sim._shared_elements(*flat(ours), *flat(theirs)) for x in zip(*(v.tolist() for v in found))]
+    want = [(i, j, len(set(a) & set(b))) for i, a in enumerate(ours) for j, b in enumerate(theirs) if set(a) & set(b)]
+    assert sorted(got) == want
+
+
+def test_neighbour_search_is_exact_when_all_items_are_neighbours(spark, sf001):
+    mem = plan.item_sets(spark, sf001)
+    found = sim.similar_by_hyperplanes(mem, 0.3, neighbours=200, permutations=1)
+    assert spark_rows(found) == spark_rows(sim.cosine_pairs(mem, 0.3).select("a", "b", "similarity"))
+    near = sim.similar_by_hyperplanes(mem, 0.3, neighbours=5, permutations=2)
+    assert 0 < near.count() < found.count() and near.subtract(found).isEmpty()
