@@ -120,3 +120,11 @@ def test_neighbour_search_is_exact_when_all_items_are_neighbours(spark, sf001):
     assert spark_rows(found) == spark_rows(sim.cosine_pairs(mem, 0.3).select("a", "b", "similarity"))
     near = sim.similar_by_hyperplanes(mem, 0.3, neighbours=5, permutations=2)
     assert 0 < near.count() < found.count() and near.subtract(found).isEmpty()
+
+
+def test_crowded_sets_give_the_same_pairs(spark, sf001, monkeypatch):
+    mem = plan.item_sets(spark, sf001)
+    counted = [spark_rows(search(mem, 0.25)) for search in (sim.cosine_pairs,)]
+    monkeypatch.setattr(sim, "CROWDED", -1)
+    assert counted == [spark_rows(search(mem, 0.25)) for search in (sim.cosine_pairs,)]
+    assert len(counted[0]) > 0
