@@ -124,7 +124,7 @@ def test_neighbour_search_is_exact_when_all_items_are_neighbours(spark, sf001):
 
 def test_crowded_sets_give_the_same_pairs(spark, sf001, monkeypatch):
     mem = plan.item_sets(spark, sf001)
-    counted = [spark_rows(search(mem, 0.25)) for search in (sim.cosine_pairs,)]
+    counted = [spark_rows(search(mem, 0.25)) for search in (sim.cosine_pairs, sim.jaccard_pairs)]
     monkeypatch.setattr(sim, "CROWDED", -1)
-    assert counted == [spark_rows(search(mem, 0.25)) for search in (sim.cosine_pairs,)]
+    assert counted == [spark_rows(search(mem, 0.25)) for search in (sim.cosine_pairs, sim.jaccard_pairs)]
     assert len(counted[0]) > 0
