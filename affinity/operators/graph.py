@@ -48,8 +48,11 @@ def co_rating_graph(ratings: DataFrame, min_common: int = 7) -> DataFrame:
     """Edges ``src < dst, n_common`` between users whose distinct item sets
     share at least ``min_common`` items."""
     mem = sim.memberships(ratings, "user_id", "item_id")
-    cands = sim.prefix_candidates(mem, F.lit(min_common))
-    shared = sim.overlap_counts(mem, cands).where(F.col("n_shared") >= min_common)
+    if sim.crowded(mem):
+        cands = sim.prefix_candidates(mem, F.lit(min_common))
+        shared = sim.overlap_counts(mem, cands).where(F.col("n_shared") >= min_common)
+    else:
+        shared = sim.sets_sharing(mem, lambda n_shared, n_a, n_b: n_shared >= min_common)
     return shared.select(
         F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n_shared").alias("n_common")
     )

@@ -271,3 +271,9 @@ def test_community_favourites(spark, sf0001):
         want += [(community, k + 1, list(members.values()).count(community), i, -n, round(-m, 9)) for k, (n, m, i) in enumerate(best)]
     got = plan.community_favourites(spark, sf0001, 3).collect()
     assert got and sorted((*tuple(r)[:5], round(r.mean_rating, 9)) for r in got) == sorted(want)
+
+
+def test_crowded_items_give_the_same_graph(spark, sf001, monkeypatch):
+    counted = sorted(plan.co_rating_graph(spark, sf001).collect())
+    monkeypatch.setattr(g.sim, "CROWDED", -1)
+    assert counted and counted == sorted(plan.co_rating_graph(spark, sf001).collect())
