@@ -273,6 +273,20 @@ def test_community_favourites(spark, sf0001):
     assert got and sorted((*tuple(r)[:5], round(r.mean_rating, 9)) for r in got) == sorted(want)
 
 
+def test_searches_in_tasks_and_by_joins_agree(spark, monkeypatch):
+    rng = random.Random(3)
+    pairs = sorted({tuple(sorted(rng.sample(range(40), 2))) for _ in range(60)})
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    monkeypatch.setattr(g, "STEPS_HELD", 400)
+    monkeypatch.setattr(g, "STEPS_PER_TASK", 1000)
+    rounded = lambda df: sorted((*r[:-1], round(r[-1], 6)) for r in df.collect())
+    assert rounded(g.edge_betweenness(edges)) == rounded(g.edge_betweenness(edges, batch=15, searched=0))
+    roots = spark.createDataFrame([(pairs[0][0],), (99,)], "root long")  # 99 has no edge
+    for some in (None, roots):
+        assert rounded(g.shortest_paths(edges, some)) == rounded(g.shortest_paths(edges, some, batch=15, searched=0))
+    assert (99, 99, 0, 1.0) in rounded(g.shortest_paths(edges, roots))
+
+
 def test_crowded_items_give_the_same_graph(spark, sf001, monkeypatch):
     counted = sorted(plan.co_rating_graph(spark, sf001).collect())
     monkeypatch.setattr(g.sim, "CROWDED", -1)
