@@ -7,6 +7,8 @@ import os
 import random
 from collections import deque
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from affinity.operators import graph as g
@@ -291,3 +293,29 @@ def test_crowded_items_give_the_same_graph(spark, sf001, monkeypatch):
     counted = sorted(plan.co_rating_graph(spark, sf001).collect())
     monkeypatch.setattr(g.sim, "CROWDED", -1)
     assert counted and counted == sorted(plan.co_rating_graph(spark, sf001).collect())
+
+
+class _Counted:
+    """An array that counts how many of its values are read."""
+
+    def __init__(self, values):
+        self.values, self.read = values, 0
+
+    def __len__(self):
+        return len(self.values)
+
+    def __getitem__(self, at):
+        self.read += np.size(at)
+        return self.values[at]
+
+
+def test_search_does_not_follow_the_edges_that_lead_back():
+    """All of 80 vertices are linked with each other, and one more with the last of them."""
+    edges = [(a, b) for a in range(80) for b in range(a)] + [(79, 80)]
+    rows = pa.RecordBatch.from_pylist([{"src": a, "dst": b} for a, b in edges + [(0, None)]])
+    graph = g._Searches(iter([rows]))
+    graph.v = _Counted(graph.v)
+    distance, paths, levels = graph.search(graph.batches[0])
+    assert distance.tolist() == [0] + [1] * 79 + [2] and paths.tolist() == [1.0] * 81
+    assert [len(edge) for edge, _, _ in levels] == [79, 1, 0]
+    assert graph.v.read < 2 * 80
