@@ -9,19 +9,33 @@ as ``(n*sxy - sx*sy) / sqrt((n*sxx - sx^2) * (n*syy - sy^2))``. With whole
 and half stars every term is exact in doubles, so a zero variance is an
 exact zero and gives weight 0. Predictors compute weights only for the
 pairs their targets need, derived from the targets first.
+
+Weights between users (or all items) are summed inside tasks: the users are dealt to
+parts, and each task gets the ratings of two parts. So what two users share is never a
+row of a join; only their weight leaves the task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.relational import item_stats, leave_one_out_means, user_stats
-from affinity.operators.scale import checkpoint, global_rank, hot_keys, split_hot_join
+from affinity.operators.scale import global_rank, stored
 from affinity.operators.topk import top_products
 
 TIE_DIGITS = 9
+# The ratings in one part, the least number of parts, and the shared ratings that are
+# held at a time.
+PART = 2_000_000
+LEAST_PARTS = 6
+HELD = 1_000_000
 
 
 def _pearson_from_sums() -> Column:
@@ -44,15 +58,127 @@ def _sums(pairs_with_values: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _weights(n: np.ndarray, sx: np.ndarray, sy: np.ndarray, sxy: np.ndarray, sxx: np.ndarray, syy: np.ndarray) -> np.ndarray:
+    """``_pearson_from_sums`` of arrays."""
+    den = (n * sxx - sx * sx) * (n * syy - sy * sy)
+    return np.divide(n * sxy - sx * sy, np.sqrt(np.maximum(den, 0)), out=np.zeros(len(n)), where=~(den <= 0))
+
+
+class _Raters:
+    """The raters on one side of a task: ``id``, how many ratings each has (``size``),
+    and one after the other the ratings of what they rated (``over``). A missing rating is
+    a shared one that adds nothing to the sums (``value``)."""
+
+    def __init__(self, rows: pa.Table):
+        self.id = rows.column("id").combine_chunks()
+        ratings = rows.column("ratings").combine_chunks()
+        self.size = ratings.value_lengths().to_numpy()
+        self.end = np.cumsum(self.size)
+        self.over, self.rating = (ratings.flatten().field(c) for c in ("o", "r"))
+        self.value = self.rating.fill_null(0.0).to_numpy()
+
+
+def _codes(*arrays: pa.Array) -> list[np.ndarray]:
+    """The values of all arrays as numbers from 0, equal ones alike."""
+    codes = pa.concat_arrays(arrays).dictionary_encode().indices.to_numpy()
+    return np.split(codes, np.cumsum([len(x) for x in arrays])[:-1])
+
+
+def _lookup(codes: np.ndarray, held_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of ``held_codes``, and where each of ``codes`` begins in it and how often
+    it is there."""
+    held = np.bincount(held_codes, minlength=codes.max(initial=-1) + 1)
+    return np.argsort(held_codes, kind="stable"), (np.cumsum(held) - held)[codes], held[codes]
+
+
+def _places(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... for each of ``first``, ``n`` of them."""
+    return np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
+def _shared_ratings(one: _Raters, two: _Raters, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(i, j, n_common, weight)`` of every rater i of one side and j of the other that
+    rated something in common, ascending. ``wanted`` leaves only those pairs, given as
+    ascending i * (raters of the other side) + j."""
+    width = len(two.id)
+    code, other = _codes(one.over, two.over)
+    order, first, found = _lookup(code, other)
+    rater, value = np.repeat(np.arange(width), two.size)[order], two.value[order]
+    until = np.concatenate(([0], np.cumsum(found)))[np.concatenate(([0], one.end))]
+    start = 0
+    while width and start < len(one.id):
+        # A rater shares at most all ratings of the other side, so whole ones fit.
+        stop = max(start + 1, int(np.searchsorted(until, until[start] + HELD, "right")) - 1)
+        if wanted is not None:
+            stop = min(stop, start + 1 + 16 * HELD // width)
+        part = slice(one.end[start] - one.size[start], one.end[stop - 1])
+        n = found[part]
+        at = _places(first[part], n)
+        keys = np.repeat(np.repeat(np.arange(stop - start) * width, one.size[start:stop]), n) + rater[at]
+        x, y = np.repeat(one.value[part], n), value[at]
+        if wanted is not None:
+            low, high = np.searchsorted(wanted, (start * width, stop * width))
+            needed = np.zeros((stop - start) * width, bool)
+            needed[wanted[low:high] - start * width] = True
+            needed = needed[keys]
+            keys, x, y = keys[needed], x[needed], y[needed]
+        if len(keys):
+            order = np.argsort(keys)
+            keys, x, y = keys[order], x[order], y[order]
+            new = np.flatnonzero(np.diff(keys, prepend=-1))
+            count = np.diff(new, append=len(keys))
+            sums = [np.add.reduceat(v, new) for v in (x, y, x * y, x * x, y * y)]
+            yield keys[new] // width + start, keys[new] % width, count, _weights(count, *sums)
+        start = stop
+
+
+def _sides(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
+    rows = pa.Table.from_batches(list(batches))
+    return [rows.filter(pc.equal(rows.column("side"), side)) for side in (0, 1)]
+
+
+def _weights_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    left, right = _sides(batches)
+    one, two = _Raters(left), _Raters(right)
+    for i, j, n, weight in _shared_ratings(one, two):
+        pairs = pa.RecordBatch.from_pydict({"a": one.id.take(pa.array(i)), "b": two.id.take(pa.array(j)), "n_common": n, "weight": weight})
+        if left.column("i")[0] == left.column("j")[0]:  # a part meets itself
+            pairs = pairs.filter(pc.less(pairs.column("a"), pairs.column("b")))
+        yield pairs
+
+
+def _raters(train: DataFrame, key: str, over: str) -> DataFrame:
+    """``id, ratings``: one row per rater."""
+    rating = F.struct(F.col(over).alias("o"), F.col("rating").cast("double").alias("r"))
+    known = train.where(F.col(key).isNotNull() & F.col(over).isNotNull())
+    return stored(known.groupBy(F.col(key).alias("id")).agg(F.collect_list(rating).alias("ratings")))
+
+
+def _parts(raters: DataFrame) -> int:
+    return max(LEAST_PARTS, -(-(raters.agg(F.sum(F.size("ratings"))).first()[0] or 0) // PART))
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+
+
+def _meetings(one: DataFrame, two: DataFrame, n: int) -> GroupedData:
+    """Both sides grouped by part ``i`` of one and ``j`` of the other. The rows are few for
+    the work they make, so ``n`` groups are spread over more tasks than their size asks for."""
+    return one.unionByName(two).repartition(2 * n, "i", "j").groupBy("i", "j")
+
+
 def pearson_all_pairs(train: DataFrame, by: str = "user") -> DataFrame:
     """Weights of every pair of users (by='user') or items (by='item') that
     co-rated something: ``a, b, n_common, weight`` with a < b."""
     key, over = ("user_id", "item_id") if by == "user" else ("item_id", "user_id")
-    rows = checkpoint(train.select(F.col(key).alias("k"), F.col(over).alias("o"), F.col("rating").alias("r")))
-    left = rows.select(F.col("k").alias("a"), "o", F.col("r").alias("x"))
-    right = rows.select(F.col("k").alias("b"), "o", F.col("r").alias("y"))
-    joined = split_hot_join(left, right, "o", "a", hot_keys(rows, "o")).where(F.col("a") < F.col("b"))
-    return _sums(joined, ["a", "b"]).select("a", "b", "n_common", _pearson_from_sums().alias("weight"))
+    raters = _raters(train, key, over)
+    parts = _parts(raters)
+    one = raters.select("id", "ratings", F.lit(0).alias("side"), _part(parts).alias("i")).withColumn("j", F.explode(F.sequence("i", F.lit(parts - 1))))
+    two = raters.select("id", "ratings", F.lit(1).alias("side"), _part(parts).alias("j")).withColumn("i", F.explode(F.sequence(F.lit(0), "j")))
+    kind = raters.schema["id"].dataType.simpleString()
+    pairs = _meetings(one, two, parts * parts).applyInArrow(_weights_in_task, f"a {kind}, b {kind}, n_common long, weight double")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_common", "weight")
 
 
 def pearson_for_pairs(train: DataFrame, pairs: DataFrame, by: str = "user") -> DataFrame:
@@ -74,28 +200,51 @@ def clamp(c: Column, low: float = 1.0, high: float = 5.0) -> Column:
 # ---------------------------------------------------------------- user-based
 
 
+def _candidates_in_task(batches: Iterator[pa.RecordBatch], fits: Callable) -> Iterator[pa.RecordBatch]:
+    left, right = _sides(batches)
+    one, two = _Raters(left), _Raters(right)
+    items = left.column("targets").combine_chunks()
+    wanted, rated = _codes(items.flatten(), two.over)
+    order, first, n = _lookup(wanted, rated)
+    at = order[_places(first, n)]
+    target = np.repeat(np.arange(len(wanted)), n)
+    user = np.repeat(np.arange(len(one.id)), items.value_lengths().to_numpy())[target]
+    other = np.repeat(np.arange(len(two.id)), two.size)[at]
+    good = fits(two.id.take(pa.array(other)), one.id.take(pa.array(user))).to_numpy(zero_copy_only=False)
+    at, target, user, other = at[good], target[good], user[good], other[good]
+    pairs, pair = np.unique(user * len(two.id) + other, return_inverse=True)
+    weights = np.zeros(len(pairs))
+    for i, j, _, weight in _shared_ratings(one, two, pairs):
+        weights[np.searchsorted(pairs, i * len(two.id) + j)] = weight
+    columns = [one.id.take(pa.array(user)), items.flatten().take(pa.array(target)), two.id.take(pa.array(other)), two.rating.take(pa.array(at)), weights[pair]]
+    yield from pa.table(dict(zip(("user_id", "item_id", "v", "r_vi", "weight"), columns))).to_batches(max_chunksize=HELD)
+
+
 def user_candidates(train: DataFrame, targets: DataFrame, higher_only: bool = False) -> DataFrame:
     """For each target (u, i): every other user v with a training rating of
-    i, with r(v, i), v's leave-one-out mean at i and w(u, v) (0 if the pair
-    co-rated nothing). ``higher_only`` keeps v > u."""
-    rated = train.select(
-        F.col("item_id"), F.col("user_id").alias("v"), F.col("rating").alias("r_vi")
-    )
-    cands = targets.select("user_id", "item_id").join(rated, "item_id").where(
-        F.col("v") != F.col("user_id")
-    )
-    if higher_only:
-        cands = cands.where(F.col("v") > F.col("user_id"))
-    loo = leave_one_out_means(train).select(
-        F.col("user_id").alias("v"), "item_id", "loo_mean"
-    )
-    cands = cands.join(loo, ["v", "item_id"])
-    weights = pearson_for_pairs(
-        train, cands.select(F.col("user_id").alias("a"), F.col("v").alias("b")), "user"
-    ).select(F.col("a").alias("user_id"), F.col("b").alias("v"), "weight")
-    return cands.join(weights, ["user_id", "v"], "left").withColumn(
-        "weight", F.coalesce("weight", F.lit(0.0))
-    )
+    i, with r(v, i) and w(u, v) (0 if the pair co-rated nothing).
+    ``higher_only`` keeps v > u."""
+    raters = _raters(train, "user_id", "item_id")
+    wanted = targets.where("user_id IS NOT NULL").groupBy(F.col("user_id").alias("id")).agg(F.collect_list("item_id").alias("targets"))
+    none = F.array().cast(raters.schema["ratings"].dataType)
+    users = stored(wanted.join(raters, "id", "left").withColumn("ratings", F.coalesce("ratings", none)))
+    rows, columns = _parts(users), _parts(raters)
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    one = users.select("id", "ratings", "targets", F.lit(0).alias("side"), _part(rows).alias("i"), each(columns).alias("j"))
+    two = raters.select("id", "ratings", F.lit(None).cast(users.schema["targets"].dataType).alias("targets"), F.lit(1).alias("side"), each(rows).alias("i"), _part(columns).alias("j"))
+    fits = pc.greater if higher_only else pc.not_equal
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _candidates_in_task(batches, fits)
+
+    user, item = (train.schema[c].dataType.simpleString() for c in ("user_id", "item_id"))
+    return _meetings(one, two, rows * columns).applyInArrow(candidates, f"user_id {user}, item_id {item}, v {user}, r_vi double, weight double")
+
+
+def _with_loo_mean(df: DataFrame, train: DataFrame, v: str) -> DataFrame:
+    """Add the mean of the other ratings of user ``v``, who rated the item."""
+    loo = leave_one_out_means(train).select(F.col("user_id").alias(v), "item_id", "loo_mean")
+    return df.join(loo, [v, "item_id"])
 
 
 def top_user_neighbours(train: DataFrame, targets: DataFrame, k: int = 7) -> DataFrame:
@@ -105,18 +254,15 @@ def top_user_neighbours(train: DataFrame, targets: DataFrame, k: int = 7) -> Dat
     w = Window.partitionBy("user_id", "item_id").orderBy(
         F.desc(F.round(F.abs("weight"), TIE_DIGITS)), F.desc("v")
     )
-    return (
-        cands.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select(
-            "user_id",
-            "item_id",
-            F.col("rank").cast("int"),
-            F.col("v").alias("neighbour_id"),
-            "weight",
-            F.col("r_vi").alias("neighbour_rating"),
-            "loo_mean",
-        )
+    top = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return _with_loo_mean(top, train, "v").select(
+        "user_id",
+        "item_id",
+        F.col("rank").cast("int"),
+        F.col("v").alias("neighbour_id"),
+        "weight",
+        F.col("r_vi").alias("neighbour_rating"),
+        "loo_mean",
     )
 
 
@@ -173,16 +319,16 @@ def predict_user_based_compat(train: DataFrame, targets: DataFrame, k: int = 7)
     wkey = F.round(F.col("weight"), TIE_DIGITS)
     cands = (
         cands.withColumn("n_cands", F.count(F.lit(1)).over(per_target))
-        .withColumn("centre", F.max_by("loo_mean", "v").over(per_target))
+        .withColumn("highest", F.max("v").over(per_target))
         .withColumn("tie_rating", F.max_by("r_vi", "v").over(Window.partitionBy("user_id", "item_id", wkey)))
     )
     ranked = cands.withColumn(
         "rank",
         F.row_number().over(per_target.orderBy(F.desc(F.round(F.abs("weight"), TIE_DIGITS)), F.desc("v"))),
     ).where(F.col("rank") <= k)
-    agg = ranked.groupBy("user_id", "item_id").agg(
+    agg = _with_loo_mean(ranked, train, "highest").groupBy("user_id", "item_id").agg(
         F.max("n_cands").alias("n_cands"),
-        (F.sum(F.col("weight") * (F.col("tie_rating") - F.col("centre"))) / F.sum(F.abs("weight"))).alias("dev"),
+        (F.sum(F.col("weight") * (F.col("tie_rating") - F.col("loo_mean"))) / F.sum(F.abs("weight"))).alias("dev"),
     )
     df = _fallback_user_based(targets.join(agg, ["user_id", "item_id"], "left"), train)
     raw = (

@@ -80,6 +80,35 @@ def test_top_k_cut_and_compat_rules(spark):
     assert _one(cf.predict_user_based_compat(train, targets)) == 2.95
 
 
+@pytest.mark.parametrize("held", [1, 50, 1_000_000])
+def test_weights_are_summed_without_joining_ratings(spark, monkeypatch, capsys, held):
+    """Made-up ratings: 30 users, one without any rating, and 12 items."""
+    monkeypatch.setattr(cf, "HELD", held)
+    monkeypatch.setattr(cf, "PART", 80)
+    monkeypatch.setattr(cf, "LEAST_PARTS", 1)
+    r = np.random.default_rng(5)
+    rated = {(int(u), int(i)): float(r.integers(2, 11)) / 2 for u, i in zip(r.integers(0, 29, 220), r.integers(0, 12, 220))}
+    train = spark.createDataFrame([(*k, v) for k, v in rated.items()], TRAIN)
+
+    def weight(a, b):
+        both = [(rated[a, i], rated[b, i]) for i in range(12) if (a, i) in rated and (b, i) in rated]
+        x, y = np.array(both).T if both else (np.zeros(1), np.zeros(1))
+        return len(both), round(float(np.corrcoef(x, y)[0, 1]), 9) + 0.0 if x.std() and y.std() else 0.0
+
+    pairs = cf.pearson_all_pairs(train)
+    want = {(a, b): weight(a, b) for a in range(29) for b in range(a + 1, 29) if weight(a, b)[0]}
+    assert {(p.a, p.b): (p.n_common, round(p.weight, 9) + 0.0) for p in pairs.collect()} == want
+    asked = [(0, 3), (4, 3), (4, 5), (29, 3), (7, 99)]
+    targets = spark.createDataFrame([(u, i, 4.0) for u, i in asked], TRAIN)
+    for higher in (False, True):
+        found = cf.user_candidates(train, targets, higher)
+        want = sorted((u, i, v, rated[v, i], weight(u, v)[1]) for u, i in asked for v in range(29) if (v, i) in rated and (v > u if higher else v != u))
+        assert sorted((*c[:4], round(c.weight, 9) + 0.0) for c in found.collect()) == want
+        pairs.explain()
+        found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_rescale_maps_extremes(spark):
     df = spark.createDataFrame([(1, 1, 1.0, 2.0), (1, 2, 1.0, 3.0), (1, 3, 1.0, 4.0)], "user_id long, item_id long, rating double, raw double")
     got = sorted(r.prediction for r in cf.rescale(df).collect())
