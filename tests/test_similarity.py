@@ -128,3 +128,8 @@ def test_crowded_sets_give_the_same_pairs(spark, sf001, monkeypatch):
     monkeypatch.setattr(sim, "CROWDED", -1)
     assert counted == [spark_rows(search(mem, 0.25)) for search in (sim.cosine_pairs, sim.jaccard_pairs)]
     assert len(counted[0]) > 0
+
+
+def test_copies_grow_with_the_memberships():
+    copied = [n * (sim.parts_for(n) + 1) for n in (4_000_000, 24_000_000)]
+    assert copied[1] == 6 * copied[0]
