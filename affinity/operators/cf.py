@@ -32,8 +32,9 @@ from affinity.operators.topk import top_products
 
 TIE_DIGITS = 9
 # The ratings in one part, the least number of parts, and the shared ratings that are
-# held at a time.
-PART = 2_000_000
+# held at a time. Every rating is copied once for each part that it meets, so parts are as
+# large as a task can hold twice.
+PART = 4_000_000
 LEAST_PARTS = 6
 HELD = 1_000_000
 
@@ -154,8 +155,12 @@ def _raters(train: DataFrame, key: str, over: str) -> DataFrame:
     return stored(known.groupBy(F.col(key).alias("id")).agg(F.collect_list(rating).alias("ratings")))
 
 
+def parts_for(n_ratings: int) -> int:
+    return max(LEAST_PARTS, -(-n_ratings // PART))
+
+
 def _parts(raters: DataFrame) -> int:
-    return max(LEAST_PARTS, -(-(raters.agg(F.sum(F.size("ratings"))).first()[0] or 0) // PART))
+    return parts_for(raters.agg(F.sum(F.size("ratings"))).first()[0] or 0)
 
 
 def _part(parts: int) -> Column:

@@ -211,3 +211,8 @@ def test_hit_rates_equal_making_every_list(spark, sf0001):
     hits = sum(i in [x for x in order if x not in seen[u]][:10] for u, i in last.items())
     got = {r.method: (r.n_users, r.n_hits, r.hit_rate) for r in plan.recommendation_hit_rates(spark, sf0001).collect()}
     assert got["popular"] == (len(last), hits, hits / len(last)) and got["factorisation"][0] == len(last)
+
+
+def test_copies_grow_with_the_ratings():
+    copied = [n * (cf.parts_for(n) + 1) for n in (4_000_000, 24_000_000)]
+    assert copied[1] == 6 * copied[0]
