@@ -133,3 +133,19 @@ def test_crowded_sets_give_the_same_pairs(spark, sf001, monkeypatch):
 def test_copies_grow_with_the_memberships():
     copied = [n * (sim.parts_for(n) + 1) for n in (4_000_000, 24_000_000)]
     assert copied[1] == 6 * copied[0]
+
+
+def test_candidates_of_unlike_sizes_are_not_expanded(spark, monkeypatch):
+    rows = [(s, e) for s, n in ((1, 10), (2, 5), (3, 4), (4, 10)) for e in range(n)]
+    mem = spark.createDataFrame(rows, "sid long, elem long")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 3)], "a long, b long")
+    expanded, count = [], sim.overlap_counts
+
+    def overlap_counts(mem, pairs):
+        expanded.extend((r.a, r.b) for r in pairs.collect())
+        return count(mem, pairs)
+
+    monkeypatch.setattr(sim, "overlap_counts", overlap_counts)
+    got = sorted(tuple(r) for r in sim.verify_jaccard(mem, pairs, 0.5).collect())
+    assert got == [(1, 2, 0.5), (1, 4, 1.0), (2, 3, 0.8)]
+    assert sorted(expanded) == [(1, 2), (1, 4), (2, 3)]
