@@ -10,6 +10,7 @@ from collections import deque
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from affinity.operators import graph as g
 from affinity.plans import graph as plan
@@ -319,3 +320,38 @@ def test_search_does_not_follow_the_edges_that_lead_back():
     assert distance.tolist() == [0] + [1] * 79 + [2] and paths.tolist() == [1.0] * 81
     assert [len(edge) for edge, _, _ in levels] == [79, 1, 0]
     assert graph.v.read < 2 * 80
+
+
+@pytest.mark.parametrize("step_cost, hub", [(1000, 0), (1000, 3), (1000, 1000), (2, 3)])
+def test_levels_summed_over_all_edges_match_single_steps(monkeypatch, step_cost, hub):
+    """Each root on its own and step by step, against all together, level by level."""
+    rng = random.Random(5)
+    edges = sorted({tuple(sorted(rng.sample(range(60), 2))) for _ in range(150)}) + [(70, 71), (71, 72)]
+    roots = sorted({v for edge in edges for v in edge}) + [99]
+
+    def searched(cost, held):
+        monkeypatch.setattr(g, "STEP_COST", cost)
+        monkeypatch.setattr(g, "ROOTS_HELD", held)
+        monkeypatch.setattr(g, "HUB", hub)
+        rows = pa.RecordBatch.from_pylist([{"src": a, "dst": b} for a, b in edges + [(r, None) for r in roots]])
+        assert len(g._Searches(iter([rows])).batches) == -(-len(roots) // held)
+        paths, credit = {}, dict.fromkeys(edges, 0.0)
+        for batch in g._paths_in_task(iter([rows])):
+            paths |= {(r["root"], r["vertex"]): (r["distance"], r["n_paths"]) for r in batch.to_pylist()}
+        for batch in g._credits_in_task(iter([rows])):
+            for r in batch.to_pylist():
+                credit[r["src"], r["dst"]] += r["c"]
+        return paths, credit
+
+    paths, credit = searched(0, 1)
+    got_paths, got_credit = searched(step_cost, 50)
+    assert got_paths == paths and got_credit == pytest.approx(credit)
+
+
+def test_every_share_of_the_roots_has_a_task_of_its_own(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(100)], "src long, dst long")
+    monkeypatch.setattr(g, "STEPS_PER_TASK", 1000)
+    dealt = g._search_tasks(edges, g.vertices(edges).withColumnRenamed("vertex", "root"), 100)
+    tasks = dealt.applyInArrow(lambda rows: pa.table({"rows": [rows.num_rows]}), "rows long")
+    used = [r.p for r in tasks.select(F.spark_partition_id().alias("p")).collect()]
+    assert len(used) == 21 and len(set(used)) == 21
